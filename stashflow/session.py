@@ -55,8 +55,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     gives no location. The folder is new for every call, so reruns never see
     each other's files.
     """
-    root = checkpoint_root(spark)
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir")
     return os.path.join(root.rstrip("/"), "stashflow", f"{name}-{uuid.uuid4().hex[:12]}")
