@@ -19,6 +19,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def versions(spark: SparkSession, root: str) -> list[str]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):

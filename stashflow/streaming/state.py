@@ -1,0 +1,128 @@
+"""Stateful steps for streams (``applyInPandasWithState``), keyed and expired by event time.
+
+Each function gets one key's rows of a micro-batch as pandas frames and the
+key's state, and returns the rows to emit. The work per call is bounded by the
+key's rows in the batch plus the state kept for the lateness horizon.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+from stashflow.config import DEFAULT_RULES, MarketRules
+from stashflow.operators.timebuckets import bucket
+
+US = 1_000_000
+
+
+def first_per_slot(rows: DataFrame, identity: list[str], order: list[str], lateness: str,
+                   rules: MarketRules = DEFAULT_RULES) -> DataFrame:
+    """Streaming dedup: the first arrival (smallest ``order``) of each identity in each slot.
+
+    State per identity is the set of slots already passed. Rows behind the
+    watermark are dropped by Spark before the step; slots behind it are
+    evicted, and an identity idle past the watermark loses its state.
+    """
+    slot_s = rules.dedup_slot_seconds
+    staged = rows.withColumn("_slot", bucket("ts", slot_s)).withWatermark("ts", lateness)
+    out_schema = staged.schema
+    names = staged.columns
+
+    def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        seen = set(state.get[0]) if state.exists else set()
+        pdf = pdf.sort_values(order, kind="mergesort")
+        firsts = pdf.drop_duplicates("_slot", keep="first")
+        new = firsts[~firsts["_slot"].isin(seen)]
+        seen.update(int(s) for s in new["_slot"])
+        wm = state.getCurrentWatermarkMs()
+        kept = sorted(s for s in seen if (s + 1) * slot_s * 1000 > wm)
+        if kept:
+            state.update((kept,))
+            state.setTimeoutTimestamp(max((kept[-1] + 1) * slot_s * 1000, wm + 1))
+        elif state.exists:
+            state.remove()
+        if len(new):
+            yield new[names]
+
+    return (staged.groupBy(*identity)
+            .applyInPandasWithState(step, out_schema, "slots array<bigint>", "append",
+                                    GroupStateTimeout.EventTimeTimeout)
+            .drop("_slot"))
+
+
+def trailing_as_arrived(rows: DataFrame, key: str, value: str | None, order: list[str], lateness: str,
+                        rules: MarketRules = DEFAULT_RULES) -> DataFrame:
+    """Per row, moments of ``value`` over its key's rows that arrived no later (``order`` <= its own)
+    with ts from its hour minus the trailing hours up to its own ts.
+
+    State per key holds (ts, order, value) of rows still within reach: newer
+    than the watermark minus the statistics window. Returns the input columns
+    plus n, mean and m2 (population sum of squared deviations).
+    """
+    hour_us = rules.stats_slide_hours * 3600 * US
+    back = rules.trailing_hours_back
+    reach_ms = rules.stats_window_seconds * 1000
+    staged = rows.withColumn("_ts_us", F.unix_micros("ts")).withWatermark("ts", lateness)
+    out_schema = StructType([f for f in staged.schema.fields if f.name != "_ts_us"]
+                            + [StructField("n", LongType()), StructField("mean", DoubleType()),
+                               StructField("m2", DoubleType())])
+    order_ddl = ", ".join(f"o{i} array<{staged.schema[c].dataType.simpleString()}>" for i, c in enumerate(order))
+    state_ddl = f"ts array<bigint>, {order_ddl}, v array<double>"
+
+    def step(k, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="mergesort")
+        if state.exists:
+            s = state.get
+            old_ts = np.asarray(s[0], dtype=np.int64)
+            old_v = np.asarray(s[-1], dtype=np.float64)
+            old_o = [list(x) for x in s[1:-1]]
+        else:
+            old_ts, old_v, old_o = np.zeros(0, np.int64), np.zeros(0), [[] for _ in order]
+        new_ts = pdf["_ts_us"].to_numpy(np.int64)
+        new_v = pdf[value].to_numpy(np.float64) if value else np.zeros(len(pdf))
+        all_ts = np.concatenate([old_ts, new_ts])
+        all_v = np.concatenate([old_v, new_v])
+        base = len(old_ts)
+        n_out = np.zeros(len(pdf), np.int64)
+        mean_out = np.zeros(len(pdf))
+        m2_out = np.zeros(len(pdf))
+        for i in range(len(pdf)):
+            t = new_ts[i]
+            lo = (t // hour_us - back) * hour_us
+            upto = base + i + 1
+            ts_i = all_ts[:upto]
+            sel = (ts_i >= lo) & (ts_i <= t)
+            vals = all_v[:upto][sel]
+            n_out[i] = len(vals)
+            mu = float(vals.mean())
+            mean_out[i] = mu
+            m2_out[i] = float(((vals - mu) ** 2).sum())
+        wm = state.getCurrentWatermarkMs()
+        floor_us = (wm - reach_ms) * 1000
+        keep = all_ts >= floor_us
+        orders = [old_o[j] + pdf[c].tolist() for j, c in enumerate(order)]
+        if keep.any():
+            kept_ts = all_ts[keep]
+            state.update((kept_ts.tolist(), *[list(np.asarray(o, dtype=object)[keep]) for o in orders],
+                          all_v[keep].tolist()))
+            state.setTimeoutTimestamp(max(int(kept_ts.max() // 1000) + reach_ms, wm + 1))
+        elif state.exists:
+            state.remove()
+        res = pdf.drop(columns=["_ts_us"]).assign(n=n_out, mean=mean_out, m2=m2_out)
+        yield res
+
+    return (staged.groupBy(key)
+            .applyInPandasWithState(step, out_schema, state_ddl, "append", GroupStateTimeout.EventTimeTimeout))
