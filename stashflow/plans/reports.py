@@ -61,7 +61,9 @@ def top_deals_per_name(spark: SparkSession, data_dir: str, rules: MarketRules =
                        top: int = 5) -> DataFrame:
     stats = ls.trailing_price_stats(ls.priced_listings(tb.listings(spark, data_dir), rules), rules)
     d = al.deals(stats, rules).withColumn("depth", (F.col("avgPrice") - F.col("price")) / F.col("avgPrice"))
-    w = Window.partitionBy("cleanName").orderBy(F.col("depth").desc(), "ts", "seq")
+    # Depths equal in exact arithmetic can differ in the last bits; rounding the sort key
+    # lets (ts, seq) settle such ties, as the deal rule's tolerance does.
+    w = Window.partitionBy("cleanName").orderBy(F.round("depth", 12).desc(), "ts", "seq")
     ranked = d.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("cleanName", F.col("rank").cast("int").alias("rank"), "seq", "ts", "price",
                          "avgPrice", "depth")
