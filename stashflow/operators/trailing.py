@@ -40,11 +40,23 @@ def _panes(rules: MarketRules) -> tuple[int, int, int]:
     return slide, per_slide, back
 
 
+def _moment_aggs(value: str | None) -> list[Column]:
+    if value is None:
+        return [F.count(F.lit(1)).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2")]
+    v = F.col(value)
+    return [F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2")]
+
+
 def _window_moments(df: DataFrame, key: str, value: str | None, rules: MarketRules,
                     order: tuple[str, ...], starts: int) -> DataFrame:
     """Rows with ``_slide`` (window slide index), ``_own`` (running moments inside the
-    row's pane) and ``_pre``: for k = 0 .. starts - 1, moments of the key's earlier
-    panes from the window starting k slides before the row's own slide."""
+    row's pane) and ``_pre``: for k = 0 .. starts - 1, moments of the key's earlier rows
+    from the window starting k slides before the row's own slide up to the row's pane.
+
+    ``_pre[k]`` merges the earlier panes of the row's own slide with the totals of
+    the k previous whole slides, so each merge reads at most
+    (panes per slide - 1) + back partial aggregates.
+    """
     slide, per_slide, back = _panes(rules)
     rows = (df.withColumn("_pane", bucket("ts", rules.pane_seconds))
               .withColumn("_slide", bucket("ts", slide)))
@@ -52,27 +64,37 @@ def _window_moments(df: DataFrame, key: str, value: str | None, rules: MarketRul
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if value is None:
         own = moments_struct(F.count(F.lit(1)).over(run), F.lit(0.0), F.lit(0.0))
-        agg = [F.count(F.lit(1)).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2")]
     else:
         v = F.col(value)
         own = moments_struct(F.count(v).over(run), F.avg(v).over(run),
                              F.var_pop(v).over(run) * F.count(v).over(run))
-        agg = [F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2")]
     rows = rows.withColumn("_own", own)
-    panes = (df.select(key, bucket("ts", rules.pane_seconds).alias("_pane"),
-                       *([F.col(value)] if value else []))
-               .groupBy(key, "_pane").agg(*agg))
-    reach = (back + 1) * per_slide - 1
-    prior_w = Window.partitionBy(key).orderBy("_pane").rangeBetween(-reach, -1)
-    panes = panes.select(
-        key, "_pane",
-        F.collect_list(F.struct("_pane", "n", "mean", "m2")).over(prior_w).alias("_prior"))
-    own_slide = F.floor(F.col("_pane") / F.lit(per_slide))
-    def since(k: int):
-        first = (own_slide - (back - k)) * per_slide
-        return lambda x: x["_pane"] >= first
-
-    pre = [merge_moments(F.filter(F.col("_prior"), since(k))) for k in range(starts)]
+    narrow = df.select(key, "ts", *([value] if value else []))
+    panes = (narrow.groupBy(key, bucket("ts", rules.pane_seconds).alias("_pane")).agg(*_moment_aggs(value))
+             .withColumn("_slide", F.floor(F.col("_pane") / F.lit(per_slide)).cast("bigint")))
+    slides = narrow.groupBy(key, bucket("ts", slide).alias("_slide")).agg(*_moment_aggs(value))
+    earlier_in_slide = Window.partitionBy(key, "_slide").orderBy("_pane").rowsBetween(Window.unboundedPreceding, -1)
+    panes = panes.select(key, "_pane", "_slide",
+                         F.collect_list(F.struct("n", "mean", "m2")).over(earlier_in_slide).alias("_inside"))
+    previous = Window.partitionBy(key).orderBy("_slide").rangeBetween(-back, -1)
+    slides = slides.select(key, "_slide",
+                           F.collect_list(F.struct("_slide", "n", "mean", "m2")).over(previous).alias("_before"))
+    panes = panes.join(slides, [key, "_slide"], "left")
+    panes = panes.select(key, "_pane", "_slide", merge_moments(F.col("_inside")).alias("_in"),
+                         F.coalesce("_before", F.array().cast(slides.schema["_before"].dataType)).alias("_before"))
+
+    def from_slide(k: int):
+        first = F.col("_slide") - k
+        return lambda x: x["_slide"] >= first
+
+    def merged(k: int) -> Column:
+        """Earlier rows from the window starting k whole slides before the row's own."""
+        if k == 0:
+            return F.col("_in")
+        return F.aggregate(F.filter(F.col("_before"), from_slide(k)), F.col("_in"), merge_two)
+
+    # _pre[i] is the window starting (back - i) slides before the row's own slide.
+    pre = [merged(back - i) for i in range(starts)]
     panes = panes.select(key, "_pane", F.array(*pre).alias("_pre"))
     return rows.join(panes, [key, "_pane"], "inner")
 
