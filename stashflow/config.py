@@ -48,7 +48,8 @@ class MarketRules:
     pane_seconds: int = 300
     # Alert feed length per client.
     feed_length: int = 9
-    # Subscription sets up to this many rows are broadcast to the name match.
+    # Subscription sets (or, failing that, sets of distinct names) up to this many
+    # rows are broadcast to the regex name match.
     broadcast_subscriptions_max: int = 100_000
     identity: tuple = field(default=("accountName", "id", "note"))
 

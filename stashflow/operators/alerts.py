@@ -25,10 +25,9 @@ def validate_subscriptions(subs: DataFrame) -> DataFrame:
     return subs.withColumn("valid", pattern_is_valid("pattern"))
 
 
-def _small_side(subs: DataFrame, rules: MarketRules) -> DataFrame:
-    """Broadcast the subscriptions when their count is within the configured bound."""
-    n = subs.count()
-    return F.broadcast(subs) if n <= rules.broadcast_subscriptions_max else subs
+def _bounded(df: DataFrame, bound: int) -> bool:
+    """Whether ``df`` has at most ``bound`` rows, reading no more than bound + 1 of them."""
+    return df.limit(bound + 1).count() <= bound
 
 
 def match_names(subs: DataFrame, names: DataFrame, rules: MarketRules = DEFAULT_RULES,
@@ -37,13 +36,19 @@ def match_names(subs: DataFrame, names: DataFrame, rules: MarketRules = DEFAULT_
 
     Patterns are tested against the distinct names only (a vocabulary, far
     smaller than the listings); results are equi-joined back to listings by
-    name afterwards. The subscriptions side is broadcast behind a count check;
-    beyond it Spark falls back to a partitioned nested loop on the condition.
+    name afterwards. A regex condition has no join key, so one side is
+    broadcast: the subscriptions when their count is within the configured
+    bound, else the distinct names when they are. Only when both exceed it
+    does Spark fall back to a partitioned nested loop on the condition.
     """
     valid = validate_subscriptions(subs).where("valid").drop("valid")
     distinct = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
-    side = _small_side(valid, rules)
-    return distinct.join(side, pattern_matches(F.col(name_col), F.col("pattern")), "inner")
+    bound = rules.broadcast_subscriptions_max
+    if _bounded(valid, bound):
+        valid = F.broadcast(valid)
+    elif _bounded(distinct, bound):
+        distinct = F.broadcast(distinct)
+    return distinct.join(valid, pattern_matches(F.col(name_col), F.col("pattern")), "inner")
 
 
 def subscription_alerts(subs: DataFrame, deal_rows: DataFrame, rules: MarketRules = DEFAULT_RULES,
