@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from stashflow.config import DEFAULT_RULES, MarketRules
 from stashflow.operators.timebuckets import bucket
+from stashflow.streaming.rangemoments import as_arrived
 
 US = 1_000_000
 
@@ -66,8 +67,10 @@ def trailing_as_arrived(rows: DataFrame, key: str, value: str | None, order: lis
     with ts from its hour minus the trailing hours up to its own ts.
 
     State per key holds (ts, order, value) of rows still within reach: newer
-    than the watermark minus the statistics window. Returns the input columns
-    plus n, mean and m2 (population sum of squared deviations).
+    than the watermark minus the statistics window. Ranges are answered by a
+    segment tree of moments over the state (see ``rangemoments``), not by a
+    scan of the state per row. Returns the input columns plus n, mean and m2
+    (population sum of squared deviations).
     """
     hour_us = rules.stats_slide_hours * 3600 * US
     back = rules.trailing_hours_back
@@ -93,23 +96,10 @@ def trailing_as_arrived(rows: DataFrame, key: str, value: str | None, order: lis
             old_ts, old_v, old_o = np.zeros(0, np.int64), np.zeros(0), [[] for _ in order]
         new_ts = pdf["_ts_us"].to_numpy(np.int64)
         new_v = pdf[value].to_numpy(np.float64) if value else np.zeros(len(pdf))
+        window_start = (new_ts // hour_us - back) * hour_us
+        n_out, mean_out, m2_out = as_arrived(old_ts, old_v, new_ts, new_v, window_start)
         all_ts = np.concatenate([old_ts, new_ts])
         all_v = np.concatenate([old_v, new_v])
-        base = len(old_ts)
-        n_out = np.zeros(len(pdf), np.int64)
-        mean_out = np.zeros(len(pdf))
-        m2_out = np.zeros(len(pdf))
-        for i in range(len(pdf)):
-            t = new_ts[i]
-            lo = (t // hour_us - back) * hour_us
-            upto = base + i + 1
-            ts_i = all_ts[:upto]
-            sel = (ts_i >= lo) & (ts_i <= t)
-            vals = all_v[:upto][sel]
-            n_out[i] = len(vals)
-            mu = float(vals.mean())
-            mean_out[i] = mu
-            m2_out[i] = float(((vals - mu) ** 2).sum())
         wm = state.getCurrentWatermarkMs()
         floor_us = (wm - reach_ms) * 1000
         keep = all_ts >= floor_us
