@@ -33,6 +33,17 @@ def eligible(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     return with_price(with_clean_name(kept), rules)
 
 
+def statistics_input(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
+    """Only the listing columns that dedup, the filters, naming and pricing read.
+
+    Dedup carries whole rows through its shuffle as one struct, which Spark
+    cannot prune afterwards; jobs that need only statistics project first, so
+    the scan skips the wide pass-through columns.
+    """
+    cols = ["seq", "ts", *rules.identity, "name", "typeLine", "league"]
+    return df.select(*dict.fromkeys(cols))
+
+
 def priced_listings(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     return priced(eligible(df, rules))
 

@@ -59,7 +59,8 @@ def price_table_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | s
     before any statistic is computed; the filter reaches the scan.
     """
     moment = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
-    rows = tb.listings(spark, data_dir).where(F.col("ts") < F.to_utc_timestamp(moment, "UTC"))
+    rows = ls.statistics_input(tb.listings(spark, data_dir), rules)
+    rows = rows.where(F.col("ts") < F.to_utc_timestamp(moment, "UTC"))
     stats = ls.trailing_price_stats(ls.priced_listings(rows, rules), rules)
     latest = tt.latest_by_key(tt.price_rows(stats), "id", ["ts", "seq"])
     return latest.select(*PRICE_TABLE_COLUMNS, F.col("ts").alias("as_of"))
@@ -67,7 +68,7 @@ def price_table_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | s
 
 def missing_price_names(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """Eligible names without a stored price, and stored prices whose name no longer occurs."""
-    names = (ls.eligible(tb.listings(spark, data_dir), rules)
+    names = (ls.eligible(ls.statistics_input(tb.listings(spark, data_dir), rules), rules)
              .groupBy(F.col("cleanName").alias("name")).agg(F.count(F.lit(1)).alias("listings")))
     ids = tb.price_board(spark, data_dir).select(F.col("id").alias("name"))
     unpriced = names.join(ids, "name", "left_anti").withColumn("kind", F.lit("unpriced"))

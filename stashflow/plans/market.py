@@ -20,6 +20,11 @@ from stashflow.sources import tables as tb
 LISTING_COLUMNS = tb.LISTING_COLUMNS
 
 
+def _stat_rows(spark: SparkSession, data_dir: str, rules: MarketRules) -> DataFrame:
+    """Listings cut to the columns statistics need (see ``statistics_input``)."""
+    return ls.statistics_input(tb.listings(spark, data_dir), rules)
+
+
 def dedup_listings(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     return dd.deduplicate(tb.listings(spark, data_dir), rules).select(*LISTING_COLUMNS)
 
@@ -49,7 +54,7 @@ def priced_listings(spark: SparkSession, data_dir: str, rules: MarketRules = DEF
 
 
 def trailing_price_stats(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return ls.trailing_price_stats(ls.priced_listings(tb.listings(spark, data_dir), rules), rules)
+    return ls.trailing_price_stats(ls.priced_listings(_stat_rows(spark, data_dir, rules), rules), rules)
 
 
 def _deals(spark, data_dir, rules, deviations=None, min_samples=None) -> DataFrame:
@@ -84,7 +89,8 @@ def clean_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_messages(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return ls.with_message(ls.eligible(tb.listings(spark, data_dir), rules)).select("seq", "privateMessage")
+    rows = tb.listings(spark, data_dir).drop("extra")
+    return ls.with_message(ls.eligible(rows, rules)).select("seq", "privateMessage")
 
 
 def sighting_counts(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
@@ -92,27 +98,27 @@ def sighting_counts(spark: SparkSession, data_dir: str, rules: MarketRules = DEF
 
 
 def supply_counts(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return wn.supply_counts(ls.eligible(tb.listings(spark, data_dir), rules), rules)
+    return wn.supply_counts(ls.eligible(_stat_rows(spark, data_dir, rules), rules), rules)
 
 
 def trailing_supply_counts(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return ls.trailing_supply_counts(ls.eligible(tb.listings(spark, data_dir), rules), rules)
+    return ls.trailing_supply_counts(ls.eligible(_stat_rows(spark, data_dir, rules), rules), rules)
 
 
 def running_supply_counts(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return wn.running_supply_counts(ls.eligible(tb.listings(spark, data_dir), rules), rules)
+    return wn.running_supply_counts(ls.eligible(_stat_rows(spark, data_dir, rules), rules), rules)
 
 
 def price_moments(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return wn.price_moments(ls.priced_listings(tb.listings(spark, data_dir), rules), rules)
+    return wn.price_moments(ls.priced_listings(_stat_rows(spark, data_dir, rules), rules), rules)
 
 
 def window_price_stats(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return wn.window_price_stats(ls.priced_listings(tb.listings(spark, data_dir), rules), rules)
+    return wn.window_price_stats(ls.priced_listings(_stat_rows(spark, data_dir, rules), rules), rules)
 
 
 def running_price_stats(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return wn.running_price_stats(ls.priced_listings(tb.listings(spark, data_dir), rules), rules)
+    return wn.running_price_stats(ls.priced_listings(_stat_rows(spark, data_dir, rules), rules), rules)
 
 
 ENRICHED_COLUMNS = ["seq", "ts", "accountName", "stashID", "stashName", "id", "name", "typeLine", "note",
@@ -120,7 +126,8 @@ ENRICHED_COLUMNS = ["seq", "ts", "accountName", "stashID", "stashName", "id", "n
 
 
 def enriched(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return ls.enrich(ls.eligible(tb.listings(spark, data_dir), rules), rules)
+    # The pass-through item fields are not part of the enriched record.
+    return ls.enrich(ls.eligible(tb.listings(spark, data_dir).drop("extra"), rules), rules)
 
 
 def enriched_listings(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:

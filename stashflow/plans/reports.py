@@ -18,7 +18,12 @@ HOUR, DAY = 3600, 86400
 
 
 def _eligible(spark, data_dir, rules):
-    return ls.eligible(tb.listings(spark, data_dir), rules)
+    return ls.eligible(ls.statistics_input(tb.listings(spark, data_dir), rules), rules)
+
+
+def _trailing_stats(spark, data_dir, rules):
+    return ls.trailing_price_stats(ls.priced_listings(ls.statistics_input(tb.listings(spark, data_dir), rules),
+                                                      rules), rules)
 
 
 def reprice_events(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
@@ -49,7 +54,7 @@ def hourly_name_summary(spark: SparkSession, data_dir: str, rules: MarketRules =
 
 def seller_activity(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     e = _eligible(spark, data_dir, rules).where(F.col("accountName").isNotNull())
-    stats = ls.trailing_price_stats(ls.priced_listings(tb.listings(spark, data_dir), rules), rules)
+    stats = _trailing_stats(spark, data_dir, rules)
     deal_seqs = al.deals(stats, rules).select("seq", F.lit(1).alias("_deal"))
     j = e.select("seq", "accountName", "id", truncate("ts", DAY).alias("day")).join(deal_seqs, "seq", "left")
     return j.groupBy("accountName", "day").agg(
@@ -59,7 +64,7 @@ def seller_activity(spark: SparkSession, data_dir: str, rules: MarketRules = DEF
 
 def top_deals_per_name(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES,
                        top: int = 5) -> DataFrame:
-    stats = ls.trailing_price_stats(ls.priced_listings(tb.listings(spark, data_dir), rules), rules)
+    stats = _trailing_stats(spark, data_dir, rules)
     d = al.deals(stats, rules).withColumn("depth", (F.col("avgPrice") - F.col("price")) / F.col("avgPrice"))
     # Depths equal in exact arithmetic can differ in the last bits; rounding the sort key
     # lets (ts, seq) settle such ties, as the deal rule's tolerance does.
@@ -134,7 +139,7 @@ def approx_distinct_sellers(spark: SparkSession, data_dir: str, rules: MarketRul
 def approx_price_quantiles(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES,
                            accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of usable prices per name from a quantile sketch."""
-    p = ls.priced_listings(tb.listings(spark, data_dir), rules)
+    p = ls.priced_listings(ls.statistics_input(tb.listings(spark, data_dir), rules), rules)
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     return (p.groupBy("cleanName").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
              .select("cleanName", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))

@@ -23,7 +23,7 @@ def subscription_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_match(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    names = ls.eligible(tb.listings(spark, data_dir), rules).select("cleanName")
+    names = ls.eligible(ls.statistics_input(tb.listings(spark, data_dir), rules), rules).select("cleanName")
     pairs = al.match_names(tb.subscriptions(spark, data_dir), names, rules)
     return pairs.select("request_id", "client_id", "pattern", "cleanName")
 
