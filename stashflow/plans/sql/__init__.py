@@ -33,14 +33,19 @@ def _order(name: str, seen: list[str]) -> None:
             seen.append(d)
 
 
-def reference_sql(name: str) -> str:
-    """One statement for ``name`` with its dependencies inlined as CTEs."""
+def reference_sql(name: str, replace: dict[str, str] | None = None) -> str:
+    """One statement for ``name`` with its dependencies inlined as CTEs.
+
+    ``replace`` maps a dependency to another statement used in its place, to
+    state a variant (for example the same pricing over another dedup).
+    """
+    replace = replace or {}
     deps: list[str] = []
     _order(name, deps)
     _, body = _read(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_read(d)[1]}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{replace.get(d) or _read(d)[1]}\n)" for d in deps)
     return f"WITH {ctes}\n{body}"
 
 

@@ -37,6 +37,16 @@ def versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
+def versions_like(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of complete (``_SUCCESS``) sub-folders of root starting with ``prefix``."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix)
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _SUCCESS)))
+
+
 def current(spark: SparkSession, root: str) -> str | None:
     v = versions(spark, root)
     return f"{root.rstrip('/')}/{v[-1]}" if v else None

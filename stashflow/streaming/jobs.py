@@ -21,7 +21,7 @@ from stashflow.operators import listings as ls
 from stashflow.operators import tables as tt
 from stashflow.operators.filters import currency_filter, league_filter, priced
 from stashflow.sources import pages as pg
-from stashflow.sources.store import exists
+from stashflow.sources.store import exists, versions_like
 from stashflow.sources import topic as tp
 from stashflow.sources.tables import LISTING_COLUMNS, LISTING_TABLE_COLUMNS, PRICE_TABLE_COLUMNS
 from stashflow.streaming.state import first_per_slot, trailing_as_arrived
@@ -109,10 +109,19 @@ def supply_counts_stream(clean: DataFrame, rules: MarketRules = DEFAULT_RULES,
 
 def merged_table(base: DataFrame, updates: DataFrame, key: str, columns: list[str],
                  order: list[str]) -> DataFrame:
-    """Base rows (oldest) overlaid with logged updates: per key the update of greatest order."""
-    b = base.select(*columns, *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in order])
+    """Base rows (oldest) overlaid with logged updates: per key the update of greatest order.
+
+    A base without the order columns (the stored table) sorts below every update.
+    """
+    return _merged(base, updates, key, columns, order).select(*columns)
+
+
+def _merged(base: DataFrame, updates: DataFrame, key: str, columns: list[str], order: list[str]) -> DataFrame:
+    """``merged_table`` keeping the order columns (null for rows only in a stored table)."""
+    b = base.select(*columns, *[F.col(c) if c in base.columns
+                                else F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in order])
     u = updates.select(*columns, *order)
-    return tt.latest_by_key(b.unionByName(u), key, order).select(*columns)
+    return tt.latest_by_key(b.unionByName(u), key, order)
 
 
 def latest_counts(spark: SparkSession, root: str, schema: StructType, key: list[str]) -> DataFrame:
@@ -122,36 +131,66 @@ def latest_counts(spark: SparkSession, root: str, schema: StructType, key: list[
     return tt.latest_by_key(rows, key, ["batch_id"]).select(*cols)
 
 
-def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "seq"]):
+def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> tuple[str, int] | None:
+    """The newest complete snapshot written by a batch before ``batch_id``: (path, its batch)."""
+    folder = f"{root}/snapshots"
+    best = None
+    for name in versions_like(spark, folder, "upto="):
+        n = int(name[len("upto="):])
+        if n < batch_id and (best is None or n > best[1]):
+            best = (f"{folder}/{name}", n)
+    return best
+
+
+def listing_table_state(spark: SparkSession, root: str, stored: DataFrame, schema: StructType,
+                        batch_id: int, order: list[str]) -> DataFrame:
+    """The listing table as it stood before ``batch_id``, with order columns.
+
+    Starts from the newest snapshot older than the batch (or the stored table)
+    and overlays only the update logs written after it, so the work per batch
+    is bounded by the table plus ``compact_every`` batch logs, not the whole log.
+    """
+    snap = _snapshot_before(spark, root, batch_id)
+    base, since = (spark.read.parquet(snap[0]), snap[1]) if snap else (stored, -1)
+    updates = read_batches(spark, f"{root}/updates", schema)
+    updates = updates.where((F.col("batch_id") > since) & (F.col("batch_id") < batch_id)).drop("batch_id")
+    return _merged(base, updates, "id", LISTING_TABLE_COLUMNS, order)
+
+
+def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "seq"], compact_every: int = 16):
     """foreachBatch writer for the listing table: per batch, the latest row per id and the changes.
 
     ``root/updates/batch=N`` holds the batch's latest rows (with their order
     columns); ``root/changes/batch=N`` the rows that were new or differed from
-    the table as it stood before the batch, once per id.
+    the table as it stood before the batch, once per id. Every
+    ``compact_every`` batches ``root/snapshots/upto=N`` stores the whole table
+    after batch N. A replayed batch reads only snapshots older than itself and
+    rewrites its own folders with the same rows.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         rows = tt.listing_rows(df)
         latest = tt.latest_by_key(rows, "id", order).select(*LISTING_TABLE_COLUMNS, *order)
-        prev_updates = read_batches(spark, f"{root}/updates", latest.schema)
-        prev_updates = prev_updates.where(F.col("batch_id") < batch_id).drop("batch_id")
-        before = merged_table(stored, prev_updates, "id", LISTING_TABLE_COLUMNS, order)
-        before_rows = before.join(latest.select("id"), "id", "left_semi")
+        state = listing_table_state(spark, root, stored, latest.schema, batch_id, order)
+        touched = state.join(latest.select("id"), "id", "left_semi")
         # A late row never replaces a newer one already in the table.
-        before_o = merged_order(stored, prev_updates, order).join(latest.select("id"), "id", "left_semi")
-        newer = latest.alias("n").join(before_o.alias("b"), "id", "left").where(
-            F.col("b._o").isNull() | (F.struct(*[F.col(f"n.{c}") for c in order]) > F.col("b._o"))).select("n.*")
+        newer = latest.alias("n").join(touched.select("id", F.struct(*order).alias("_o")).alias("b"), "id", "left") \
+            .where(F.col("b._o").isNull() | F.col("b._o.ts").isNull()
+                   | (F.struct(*[F.col(f"n.{c}") for c in order]) > F.col("b._o"))).select("n.*")
         newer.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id:010d}")
-        changes = tt.changed_rows(before_rows, newer.select(*LISTING_TABLE_COLUMNS), "id", LISTING_TABLE_COLUMNS)
+        changes = tt.changed_rows(touched.select(*LISTING_TABLE_COLUMNS), newer.select(*LISTING_TABLE_COLUMNS),
+                                  "id", LISTING_TABLE_COLUMNS)
         changes.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id:010d}")
+        if batch_id % compact_every == compact_every - 1:
+            after = _merged(state, newer, "id", LISTING_TABLE_COLUMNS, order)
+            after.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id:010d}")
     return write
 
 
-def merged_order(base: DataFrame, updates: DataFrame, order: list[str]) -> DataFrame:
-    """Per id, the greatest order already logged (null for rows only in the base table)."""
-    u = updates.groupBy("id").agg(F.max(F.struct(*order)).alias("_o"))
-    b = base.select("id").join(u, "id", "left_anti").withColumn("_o", F.lit(None).cast(u.schema["_o"].dataType))
-    return u.unionByName(b)
+def final_listing_table(spark: SparkSession, root: str, stored: DataFrame, order: list[str] = ["ts", "seq"]) -> DataFrame:
+    """The listing table the stream leaves: newest snapshot overlaid with the later logs."""
+    schema = spark.read.parquet(f"{root}/updates").drop("batch").schema
+    return listing_table_state(spark, root, stored, schema, 1 << 62, order).select(*LISTING_TABLE_COLUMNS)
 
 
 def price_log_writer(root: str, order: list[str] = ["ts", "seq"]):

@@ -11,16 +11,22 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from stashflow.config import DEFAULT_RULES, MarketRules
 from stashflow.operators.timebuckets import bucket
+from stashflow.streaming import rangemoments
 from stashflow.streaming.rangemoments import as_arrived
 
 US = 1_000_000
 
+# The stateful steps run in Python workers, which need not have this package
+# installed: its range-moment helpers travel with the step, by value.
+cloudpickle.register_pickle_by_value(rangemoments)
+
 
 def first_per_slot(rows: DataFrame, identity: list[str], order: list[str], lateness: str,
                    rules: MarketRules = DEFAULT_RULES) -> DataFrame:

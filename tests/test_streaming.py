@@ -11,12 +11,14 @@ import math
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stashflow.operators import dedup as dd
 from stashflow.operators import listings as ls
+from stashflow.operators import tables as tt
 from stashflow.operators import windows as wn
-from stashflow.sources.tables import LISTING_COLUMNS
+from stashflow.sources.tables import LISTING_COLUMNS, LISTING_TABLE_COLUMNS
 from stashflow.streaming import jobs as sj
 
 from tests.helpers import T0, listing, listings_df
@@ -112,3 +114,24 @@ def test_supply_counts_stream_matches_batch(spark, scratch_dir):
     cols = ["typeLine", "window_start", "window_end", "supply"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
     assert os.path.isdir(ck)
+
+
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_listing_table_stream_matches_batch_upsert(spark, scratch_dir, compact_every):
+    rows = listings_df(spark, _rows(300, 5))
+    # A made-up stored table: one id the stream rewrites, one it never sees.
+    stored = spark.createDataFrame(
+        [("i3", "old", 1, "zed", 0, 0, "~b/o 1 chaos", "icon.png", "Standard", 1.0, "shop", "hi"),
+         ("gone", "kept", 2, "zed", None, 1, None, None, "Standard", -1.0, "shop", "hi")],
+        "id string, itemName string, count bigint, sellerID string, x int, y int, note string, icon string, "
+        "league string, price double, stashName string, privateMessage string")
+    out = f"{scratch_dir}/table"
+    sink = sj.listing_log_writer(out, stored, compact_every=compact_every)
+    _clean_then(spark, rows, scratch_dir, lambda src: sj.enriched_stream(src).writeStream.outputMode("append")
+                .foreachBatch(sink), f"{scratch_dir}/ck_table")
+    got = sj.final_listing_table(spark, out, stored)
+    updates = tt.listing_updates(tt.listing_rows(ls.enrich(ls.eligible(rows))), ["ts", "seq"])
+    want = tt.upsert(stored, updates, "id", LISTING_TABLE_COLUMNS)
+    assert sorted(map(tuple, got.select(*LISTING_TABLE_COLUMNS).collect())) == \
+        sorted(map(tuple, want.select(*LISTING_TABLE_COLUMNS).collect()))
+    assert os.path.isdir(f"{out}/snapshots") == (compact_every == 1)
