@@ -7,17 +7,20 @@ the window starting at s covers the rows of its key with ts >= s and
 window, the one the stored tables keep.
 
 Instead of copying each row into all its windows before a shuffle, rows are cut
-into short panes (``rules.pane_seconds``):
-
-1. per (key, pane) totals, aggregated partially before the shuffle;
-2. per (key, pane) the list of totals of the earlier panes the windows reach
-   (a bounded window over the pane index: at most back + 1 hours of panes);
-3. per row the running value inside its own pane;
-4. one equi-join of rows to the pane lists on (key, pane), which keeps the
-   rows' partitioning, then a merge of moments per window.
-
-A hot key is thus spread over its panes, and no window partition holds more
-than one pane of one key.
+into slides (hours), panes (``rules.pane_seconds``) and ticks
+(``rules.tick_seconds``):
+
+1. per (key, tick), (key, pane) and (key, slide) totals, aggregated partially
+   before the shuffle;
+2. per tick the moments of the earlier ticks of its pane, per pane those of the
+   earlier panes of its slide, per slide the list of the previous slides the
+   windows reach (at most back of them);
+3. per row the running value inside its own tick;
+4. one equi-join of rows to the per-tick prefixes on (key, tick), which keeps
+   the rows' partitioning, then a merge of moments per window.
+
+A hot key is thus spread over its ticks, and no window partition over rows
+holds more than one tick of one key.
 """
 
 from __future__ import annotations
@@ -50,17 +53,22 @@ def _moment_aggs(value: str | None) -> list[Column]:
 def _window_moments(df: DataFrame, key: str, value: str | None, rules: MarketRules,
                     order: tuple[str, ...], starts: int) -> DataFrame:
     """Rows with ``_slide`` (window slide index), ``_own`` (running moments inside the
-    row's pane) and ``_pre``: for k = 0 .. starts - 1, moments of the key's earlier rows
-    from the window starting k slides before the row's own slide up to the row's pane.
+    row's tick) and ``_pre``: for k = 0 .. starts - 1, moments of the key's earlier rows
+    from the window starting k slides before the row's own slide up to the row's tick.
 
-    ``_pre[k]`` merges the earlier panes of the row's own slide with the totals of
-    the k previous whole slides, so each merge reads at most
-    (panes per slide - 1) + back partial aggregates.
+    ``_pre[k]`` merges the earlier ticks of the row's pane, the earlier panes of
+    its slide and the totals of the k previous whole slides, so each merge reads
+    at most (ticks per pane - 1) + (panes per slide - 1) + back partial
+    aggregates, and the only window over rows is per (key, tick).
     """
     slide, per_slide, back = _panes(rules)
-    rows = (df.withColumn("_pane", bucket("ts", rules.pane_seconds))
+    if rules.pane_seconds % rules.tick_seconds:
+        raise ValueError("tick_seconds must divide pane_seconds")
+    per_pane = rules.pane_seconds // rules.tick_seconds
+    rows = (df.withColumn("_tick", bucket("ts", rules.tick_seconds))
+              .withColumn("_pane", bucket("ts", rules.pane_seconds))
               .withColumn("_slide", bucket("ts", slide)))
-    run = (Window.partitionBy(key, "_pane").orderBy(*order)
+    run = (Window.partitionBy(key, "_tick").orderBy(*order)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if value is None:
         own = moments_struct(F.count(F.lit(1)).over(run), F.lit(0.0), F.lit(0.0))
@@ -70,6 +78,11 @@ def _window_moments(df: DataFrame, key: str, value: str | None, rules: MarketRul
                              F.var_pop(v).over(run) * F.count(v).over(run))
     rows = rows.withColumn("_own", own)
     narrow = df.select(key, "ts", *([value] if value else []))
+    ticks = (narrow.groupBy(key, bucket("ts", rules.tick_seconds).alias("_tick")).agg(*_moment_aggs(value))
+             .withColumn("_pane", F.floor(F.col("_tick") / F.lit(per_pane)).cast("bigint")))
+    earlier_in_pane = Window.partitionBy(key, "_pane").orderBy("_tick").rowsBetween(Window.unboundedPreceding, -1)
+    ticks = ticks.select(key, "_tick", "_pane", merge_moments(
+        F.collect_list(F.struct("n", "mean", "m2")).over(earlier_in_pane)).alias("_in_pane"))
     panes = (narrow.groupBy(key, bucket("ts", rules.pane_seconds).alias("_pane")).agg(*_moment_aggs(value))
              .withColumn("_slide", F.floor(F.col("_pane") / F.lit(per_slide)).cast("bigint")))
     slides = narrow.groupBy(key, bucket("ts", slide).alias("_slide")).agg(*_moment_aggs(value))
@@ -96,7 +109,9 @@ def _window_moments(df: DataFrame, key: str, value: str | None, rules: MarketRul
     # _pre[i] is the window starting (back - i) slides before the row's own slide.
     pre = [merged(back - i) for i in range(starts)]
     panes = panes.select(key, "_pane", F.array(*pre).alias("_pre"))
-    return rows.join(panes, [key, "_pane"], "inner")
+    ticks = ticks.join(panes, [key, "_pane"], "inner").select(
+        key, "_tick", F.transform("_pre", lambda m: merge_two(m, F.col("_in_pane"))).alias("_pre"))
+    return rows.join(ticks, [key, "_tick"], "inner")
 
 
 def trailing_moments(df: DataFrame, key: str, value: str | None = None,
@@ -105,7 +120,7 @@ def trailing_moments(df: DataFrame, key: str, value: str | None = None,
     """Adds struct ``out`` (n, mean, m2) of the trailing (oldest) window of each row."""
     j = _window_moments(df, key, value, rules, order, starts=1)
     merged = merge_two(F.col("_pre")[0], F.col("_own"))
-    return j.withColumn(out, merged).drop("_pane", "_slide", "_own", "_pre")
+    return j.withColumn(out, merged).drop("_tick", "_pane", "_slide", "_own", "_pre")
 
 
 def running_moments(df: DataFrame, key: str, value: str | None = None,
