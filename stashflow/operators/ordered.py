@@ -15,9 +15,13 @@ from stashflow.operators.timebuckets import bucket
 
 
 def previous_value(df: DataFrame, keys: list[str], value: str, out: str,
-                   order: tuple[str, ...] = ("ts", "seq"), bucket_seconds: int = 86400) -> DataFrame:
+                   order: tuple[str, ...] = ("ts", "seq"), bucket_seconds: int = 300) -> DataFrame:
     """Adds ``out`` = ``value`` of the preceding row of the same keys in ``order``, and
-    ``_has_prev`` telling whether such a row exists (the value itself may be null)."""
+    ``_has_prev`` telling whether such a row exists (the value itself may be null).
+
+    No window over rows holds more than one ``bucket_seconds`` bucket of one key;
+    the lag across buckets runs over one row per non-empty bucket.
+    """
     rows = df.withColumn("_b", bucket(order[0], bucket_seconds))
     inner = Window.partitionBy(*keys, "_b").orderBy(*order)
     rows = (rows.withColumn("_in_prev", F.lag(value).over(inner))
