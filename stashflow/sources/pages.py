@@ -18,6 +18,27 @@ FLAT_COLUMNS = ["cursor", "fetched_at", "stash_pos", "item_pos", "next_change_id
                 "stashID", "stashName", "id", "name", "typeLine", "note", "league", "x", "y", "icon"]
 
 
+def read_page_files(spark, folder: str, stream: bool = False, files_per_batch: int | None = None) -> DataFrame:
+    """Pages landed as one JSON file per fetch, named ``<cursor>.json``: (cursor, fetched_at, body).
+
+    The cursor is the file name without its extension and the fetch time the
+    file's modification time, both read from the file metadata column; the
+    body is the whole file as text. With ``stream`` the folder is read as a
+    file stream (optionally ``files_per_batch`` files per micro-batch).
+    """
+    if stream:
+        reader = spark.readStream.format("text").option("wholetext", "true")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        raw = reader.load(folder)
+    else:
+        raw = spark.read.format("text").option("wholetext", "true").load(folder)
+    name = F.col("_metadata.file_name")
+    return raw.select(F.regexp_replace(name, r"\.json$", "").alias("cursor"),
+                      F.col("_metadata.file_modification_time").alias("fetched_at"),
+                      F.col("value").alias("body"))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``_v`` (parsed body), ``_stashes`` (array of stash variants) and ``readable``."""
     v = jv.parse(F.col("body"))

@@ -1,6 +1,7 @@
 """Market pages and the listing topic: flattening, quarantine, messages, chain and round trip."""
 
 import json
+import os
 
 from stashflow.sources import pages as pg
 from stashflow.sources import topic as tp
@@ -78,3 +79,30 @@ def test_listing_json_overlays_extra(spark):
                                "seq bigint, accountName string, note string, x int, extra string")
     v = json.loads(df.select(tp.listing_json(df, fields=["accountName", "note", "x"]).alias("v")).first().v)
     assert v == {"ilvl": 40, "accountName": "ann", "note": None, "x": 3, "mods": ["é"]}
+
+
+def test_page_files_read_as_pages(spark, scratch_dir):
+    # Two made-up fetched pages, one file per fetch named by its request cursor.
+    pages = {
+        "100-1": {"next_change_id": "100-2", "stashes": [
+            {"id": "s1", "accountName": "ann", "stash": "shop",
+             "items": [{"id": "i1", "name": "", "typeLine": "Ring", "note": "~b/o 3 chaos", "league": "Standard",
+                        "x": 1, "y": 2, "icon": "r.png", "ilvl": 70}]}]},
+        "100-2": {"next_change_id": "100-3", "stashes": []},
+    }
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    for cursor, body in pages.items():
+        with open(os.path.join(folder, f"{cursor}.json"), "w", encoding="utf-8") as f:
+            json.dump(body, f)
+    got = pg.read_page_files(spark, folder)
+    assert sorted(r.cursor for r in got.collect()) == ["100-1", "100-2"]
+    flat = pg.flatten(got).collect()
+    assert [(r.cursor, r.id, r.accountName, r.note, r.x) for r in flat] == [("100-1", "i1", "ann", "~b/o 3 chaos", 1)]
+    out, ck = os.path.join(scratch_dir, "msgs"), os.path.join(scratch_dir, "ck")
+    q = (pg.to_messages(pg.read_page_files(spark, folder, stream=True, files_per_batch=1))
+         .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    msgs = spark.read.parquet(out).collect()
+    assert len(msgs) == 1 and json.loads(msgs[0].value)["ilvl"] == 70
