@@ -8,7 +8,7 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -17,6 +17,17 @@ def parse(text: Column) -> Column:
     return F.call_function("try_parse_json", text)
 
 
+def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: the document in column ``text``, parsed once per row.
+
+    A filter over a projected column is pushed below the projection with the
+    expression inlined, so each type check in the filter would parse the
+    document again. Producing the document from a one-element generator keeps
+    it a single evaluation: filters on a generator's output stay above it.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(out))
+
+
 def field(v: Column, path: str) -> Column:
     """The raw VARIANT at ``path``; SQL null when absent, a variant null for JSON null."""
     return F.call_function("variant_get", v, F.lit(path))

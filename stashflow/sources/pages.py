@@ -41,8 +41,7 @@ def read_page_files(spark, folder: str, stream: bool = False, files_per_batch: i
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``_v`` (parsed body), ``_stashes`` (array of stash variants) and ``readable``."""
-    v = jv.parse(F.col("body"))
-    out = pages.withColumn("_v", v).withColumn("_stashes", jv.as_array(F.col("_v"), "$.stashes"))
+    out = jv.with_parsed(pages, "body", "_v").withColumn("_stashes", jv.as_array(F.col("_v"), "$.stashes"))
     return out.withColumn("readable", F.col("_stashes").isNotNull())
 
 
@@ -107,9 +106,9 @@ def latest_fetch_per_cursor(pages: DataFrame) -> DataFrame:
 
 def pointers(pages: DataFrame) -> DataFrame:
     """(cursor, fetched_at, next_change_id) of every row whose body is an object with a text pointer."""
-    v = jv.parse(F.col("body"))
-    return pages.select("cursor", "fetched_at", jv.text(v, "$.next_change_id").alias("next_change_id")) \
-                .where(F.col("next_change_id").isNotNull())
+    parsed = jv.with_parsed(pages.select("cursor", "fetched_at", "body"), "body", "_v")
+    return parsed.select("cursor", "fetched_at", jv.text(F.col("_v"), "$.next_change_id").alias("next_change_id")) \
+                 .where(F.col("next_change_id").isNotNull())
 
 
 def chain_gaps(pages: DataFrame) -> DataFrame:
