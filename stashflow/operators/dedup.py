@@ -1,7 +1,7 @@
 """Windowed dedup of listing sightings.
 
-The source passes a sighting once for each 20-minute window (sliding by
-5 minutes) in which it is the first of its identity. Every window that holds a
+A sighting is new in each 20-minute window (sliding by 5 minutes) in which
+it is the first of its identity. Every window that holds a
 5-minute slot's first sighting passes it, so the survivors are exactly the
 first sighting per identity and slot; ``copies`` says in how many of the four
 windows that happened, and ``strict`` keeps the rows that passed all four.
