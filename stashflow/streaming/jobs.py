@@ -223,6 +223,26 @@ def page_quarantine_stream(pages: DataFrame) -> DataFrame:
     return pg.quarantine(pages)
 
 
+def page_archive_writer(root: str):
+    """foreachBatch writer for the page archive: each batch's latest fetch and fetch count per cursor.
+
+    ``root/batch=N`` is overwritten if batch N is replayed, so counts stay exact.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        pg.latest_fetch_per_cursor(df).write.mode("overwrite").parquet(f"{root}/batch={batch_id:010d}")
+    return write
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The archive the stream leaves: per cursor the latest fetch over all batches and the total count."""
+    schema = StructType.fromDDL("cursor string, fetched_at timestamp, body string, fetch_count bigint")
+    rows = read_batches(spark, root, schema)
+    return (rows.groupBy("cursor")
+            .agg(F.max_by(F.struct("fetched_at", "body"), F.col("fetched_at")).alias("_p"),
+                 F.sum("fetch_count").alias("fetch_count"))
+            .select("cursor", "_p.fetched_at", "_p.body", "fetch_count"))
+
+
 def topic_clean_stream(messages: DataFrame, rules: MarketRules = DEFAULT_RULES,
                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Decoded topic messages, deduplicated in (ts, partition, offset) order, filtered, named and priced."""
