@@ -20,6 +20,7 @@ from stashflow.operators import alerts as al
 from stashflow.operators import listings as ls
 from stashflow.operators import tables as tt
 from stashflow.operators.filters import currency_filter, league_filter, priced
+from stashflow.plans import subscribers as sb
 from stashflow.sources import pages as pg
 from stashflow.sources.store import exists, versions_like
 from stashflow.sources import topic as tp
@@ -157,7 +158,8 @@ def listing_table_state(spark: SparkSession, root: str, stored: DataFrame, schem
     return _merged(base, updates, "id", LISTING_TABLE_COLUMNS, order)
 
 
-def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "seq"], compact_every: int = 16):
+def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "seq"], compact_every: int = 16,
+                       on_changes=None):
     """foreachBatch writer for the listing table: per batch, the latest row per id and the changes.
 
     ``root/updates/batch=N`` holds the batch's latest rows (with their order
@@ -165,7 +167,8 @@ def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "
     the table as it stood before the batch, once per id. Every
     ``compact_every`` batches ``root/snapshots/upto=N`` stores the whole table
     after batch N. A replayed batch reads only snapshots older than itself and
-    rewrites its own folders with the same rows.
+    rewrites its own folders with the same rows. ``on_changes(changes, batch_id)``,
+    when given, runs on the batch's written changes (for example to alert on them).
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -181,6 +184,8 @@ def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "
         changes = tt.changed_rows(touched.select(*LISTING_TABLE_COLUMNS), newer.select(*LISTING_TABLE_COLUMNS),
                                   "id", LISTING_TABLE_COLUMNS)
         changes.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id:010d}")
+        if on_changes is not None:
+            on_changes(spark.read.parquet(f"{root}/changes/batch={batch_id:010d}"), batch_id)
         if batch_id % compact_every == compact_every - 1:
             after = _merged(state, newer, "id", LISTING_TABLE_COLUMNS, order)
             after.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id:010d}")
@@ -202,6 +207,15 @@ def price_log_writer(root: str, order: list[str] = ["ts", "seq"]):
     return write
 
 
+def change_alert_writer(root: str, subs: DataFrame, price_table: DataFrame, rules: MarketRules = DEFAULT_RULES):
+    """``on_changes`` callback: alert matching subscriptions on a batch's changed listing rows that are
+    cheap against the price table, written to ``root/batch=N`` (overwritten on replay)."""
+    def write(changes: DataFrame, batch_id: int) -> None:
+        alerts = sb.alerts_on_changes(changes, subs, price_table, rules)
+        alerts.write.mode("overwrite").parquet(f"{root}/batch={batch_id:010d}")
+    return write
+
+
 def alert_writer(root: str, subs: DataFrame, rules: MarketRules = DEFAULT_RULES):
     """foreachBatch writer: the batch's deals delivered to matching valid subscriptions."""
     def write(df: DataFrame, batch_id: int) -> None:
