@@ -46,9 +46,12 @@ def ingest_from_cursor(spark: SparkSession, data_dir: str, start: str | None = N
         "hop", "cursor", "fetched_at", "stash_pos", "item_pos", "key", "value")
 
 
-def resume_cursor(spark: SparkSession, data_dir: str, start: str, max_pages: int = 50) -> DataFrame:
-    """Where an ingest from ``start`` stopped: the next cursor to request."""
+def resume_cursor(spark: SparkSession, data_dir: str, start: str | None = None, max_pages: int = 50) -> DataFrame:
+    """Where an ingest from ``start`` (default: the least cursor) stopped: the next cursor to request,
+    the next_change_id of the last page it read."""
     pages = tb.market_pages(spark, data_dir)
+    if start is None:
+        start = pages.agg(F.min("cursor")).first()[0]
     return pg.chain_end(pages, pg.follow_chain(pages, start, max_pages))
 
 

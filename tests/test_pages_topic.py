@@ -58,6 +58,8 @@ def test_follow_chain_matches_walk(spark):
     assert full == {f"c{i}": i + 1 for i in range(10)}
     gaps = {(r.change_id, r.kind) for r in pg.chain_gaps(pages).collect()}
     assert gaps == {("c10", "unfetched"), ("zz", "unfetched"), ("c0", "unreferenced")}
+    ends = [r.resume_cursor for r in pg.chain_end(pages, pg.follow_chain(pages, "c2", 5)).collect()]
+    assert ends == ["c7"]
 
 
 def test_decode_and_quarantine_split_messages(spark):
