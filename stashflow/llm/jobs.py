@@ -6,12 +6,17 @@ Each job takes (spark, data_dir) and reads ``documents``, ``labels``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from stashflow.llm.chat import format_conversations, read_turns, unescape
 from stashflow.llm.language import predict_language, train_languages
 from stashflow.llm.leaks import find_leaks
+from stashflow.llm.licences import known_licences, scan_licences
+from stashflow.llm.neighbours import nearest
 from stashflow.llm.packing import pack
 from stashflow.llm.pieces import token_pieces
 from stashflow.llm.repeats import remove_repeats
@@ -78,3 +83,37 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_path())
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that a document is as a whole, and those that its lines name."""
+    return scan_licences(read(spark, data_dir, "documents"), known_licences(spark))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+_DIGESTS = T.StructType([T.StructField("n_turns", T.LongType()), T.StructField("turns_sha256", T.StringType()),
+                         T.StructField("loss_chars", T.LongType()), T.StructField("loss_sha256", T.StringType())])
+
+
+@F.arrow_udf(_DIGESTS)
+def _read_back(formatted: pa.Array, loss: pa.Array) -> pa.Array:
+    rows = []
+    for text, spans in zip(formatted, loss):
+        turns, data = read_turns(text.as_py()), text.as_py().encode()
+        learned = "".join(unescape(data[s["low"]:s["high"]].decode()) for s in spans.as_py())
+        rows.append({"n_turns": len(turns), "loss_chars": len(learned),
+                     "turns_sha256": hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
+                     "loss_sha256": hashlib.sha256(learned.encode()).hexdigest()})
+    return pa.array(rows, pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                                     ("loss_sha256", pa.string())]))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Sizes and digests of formatted conversations, read back from the formatted text and its loss mask."""
+    found = format_conversations(turns).select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
+                                               _read_back("formatted", "loss").alias("d"))
+    return found.select("conv_id", "d.*", "formatted_chars")

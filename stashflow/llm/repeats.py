@@ -143,6 +143,16 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
                                       names=["kept", "removed"])
 
 
+@F.arrow_udf(T.StringType())
+def _decoded(kept: pa.Array) -> pa.Array:
+    return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
+
+
+def remaining_text(text: Column, repeats: Column) -> Column:
+    """The text that is left; characters that a cut went through are gone. Untouched texts stay as they are."""
+    return F.when(F.size(repeats["removed"]) == 0, text).otherwise(_decoded(repeats["kept"]))
+
+
 def _identity(id_col: str, text_col: str) -> list[Column]:
     return [F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_sig")]
 
