@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,22 +31,29 @@ def build_session(master: str | None = None, app_name: str = "stashflow",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    if checkpoint_dir and not checkpoint_root(spark):
+    if checkpoint_dir and spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by spark.checkpoint.dir or set on the context."""
-    jsc = spark.sparkContext._jsc
-    opt = jsc.sc().getCheckpointDir()
-    if opt.isDefined():
-        return opt.get()
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return conf
-    return None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and work tables.
+
+    It is the one set on the context or named by ``spark.checkpoint.dir``. Without
+    either, a local session gets a new temporary folder; a cluster has no folder
+    that all executors are known to share, so there it is an error.
+    """
+    context = spark.sparkContext
+    held = context._jsc.sc().getCheckpointDir()
+    if held.isDefined():
+        return held.get()
+    named = context.getConf().get("spark.checkpoint.dir", None)
+    if not named:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir")
+        named = tempfile.mkdtemp(prefix="stashflow-")
+    context.setCheckpointDir(named)
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -55,7 +63,4 @@ def work_dir(spark: SparkSession, name: str) -> str:
     gives no location. The folder is new for every call, so reruns never see
     each other's files.
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
-    if root is None:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir")
-    return os.path.join(root.rstrip("/"), "stashflow", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/stashflow/{name}-{uuid.uuid4().hex[:12]}"
