@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from stashflow.llm.anchors import window_runs
@@ -53,7 +54,8 @@ def _snippets(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, contents, parts = [], [], []
-            for text, wanted in zip(batch.column("_text").to_pylist(), batch.column("wanted").to_pylist()):
+            for packed, wanted in zip(batch.column("packed").to_pylist(), batch.column("wanted").to_pylist()):
+                text = zstandard.decompress(packed)
                 for w in wanted:
                     keys.append(w["key"])
                     contents.append(w["content"])
@@ -124,6 +126,13 @@ def _merged(spans: list[dict] | None) -> list[list[int]]:
     return out
 
 
+@F.arrow_udf(T.BinaryType())
+def _packed(text: pa.Array) -> pa.Array:
+    """Texts as they travel: shuffling them is most of what this operator writes."""
+    pack = zstandard.ZstdCompressor(level=3)
+    return pa.array([pack.compress(t.as_py()) for t in text], pa.binary())
+
+
 _SPANS = T.ArrayType(T.StructType([T.StructField("low", T.IntegerType()), T.StructField("high", T.IntegerType())]))
 
 
@@ -184,7 +193,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
               .agg(F.collect_list(F.struct("one.start", "one.size", "key", "content")).alias("wanted")))
     same = lambda a, b: F.col(f"{a}._id").eqNullSafe(F.col(f"{b}._id")) & (F.col(f"{a}._sig") == F.col(f"{b}._sig"))
     # Rows equal in id and text hold the same bytes: one of them is enough.
-    parts = (texts.alias("t").join(wanted.alias("w"), same("t", "w")).select("_text", "wanted")
+    packed = texts.filter(F.length("_text") >= window).select("_id", "_sig", _packed("_text").alias("packed"))
+    parts = (packed.alias("t").join(wanted.alias("w"), same("t", "w")).select("packed", "wanted")
              .mapInArrow(_snippets(window), "key long, content long, part binary"))
     if crowded.isEmpty():
         dense = None
@@ -209,8 +219,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
                    **limits: int) -> DataFrame:
     """The rows and columns of ``docs`` plus ``repeats``: kept bytes and removed spans of each text."""
     spans = repeated_spans(docs, window, id_col, text_col, **limits)
-    left = docs.select(F.struct("*").alias("doc"), *_identity(id_col, text_col), _bytes(text_col))
+    left = docs.select(F.struct("*").alias("doc"), *_identity(id_col, text_col))
     joined = left.alias("l").join(
         spans.alias("r"), F.col("l._id").eqNullSafe(F.col("r._id")) & (F.col("l._sig") == F.col("r._sig")), "left")
-    out = joined.select("doc", _cut("_text", "spans").alias("repeats"))
+    text = F.coalesce(F.col("doc").getField(text_col).cast("binary"), F.lit(b""))
+    out = joined.select("doc", _cut(text, "spans").alias("repeats"))
     return out.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns], "repeats")
