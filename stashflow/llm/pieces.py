@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Words whose ids a task keeps at hand; the table is emptied when full.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 800_000
 #: Longer stretches without a space are encoded anew each time.
 CACHE_LENGTH = 64
 TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 200
 ID_BYTES = 4
+#: A character that ordinary words lack; the tokenizer must give it one id.
+MARK = "\0"
 
 
 @lru_cache(maxsize=2)
@@ -27,21 +30,32 @@ def _encoder(definition: str):
 
     tokenizer, cache = Tokenizer.from_str(definition), {}
 
+    mark_id, = tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def new_words(words: list[str]) -> None:
+        """Encodes many words as one text, with a mark between them to tell their ids apart."""
+        plain = [w for w in words if MARK not in w]
+        parts = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        for part, found in zip(parts, tokenizer.encode_batch_fast([f" {MARK} ".join(p) for p in parts],
+                                                                  add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == mark_id), len(ids)) * ID_BYTES
+            data, starts = ids.tobytes(), [0, *(ends[:-1] + ID_BYTES).tolist()]
+            cache.update((w, data[i:k]) for w, i, k in zip(part, starts, ends.tolist()))
+        for word in set(words).difference(plain):
+            cache[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text.
 
         The tokenizer drops white space and never looks across it, so a text's
         ids are those of its words, and most words have been seen before.
         """
-        split = [re.split("[ \n]+", t) for t in texts]
-        missing = list({w for words in split for w in words if w not in cache})
-        if len(cache) + len(missing) > CACHE_WORDS:
+        if len(cache) > CACHE_WORDS:
             cache.clear()
-            missing = list({w for words in split for w in words})
-        found = tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        new = {w: pa.array(e.ids, pa.uint32()).buffers()[1].to_pybytes()[:ID_BYTES * len(e.ids)] if e.ids else b""
-               for w, e in zip(missing, found)}
-        cache.update(new)
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        missing = list({w for words in split for w in words if w not in cache})
+        new_words(missing)
         out = [b"".join([cache[w] for w in words]) for words in split]
         for w in missing:
             if len(w) > CACHE_LENGTH:

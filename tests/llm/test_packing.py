@@ -15,7 +15,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_pieces_hold_the_ids_of_the_whole_text(spark):
     rng = random.Random(2)
-    parts = ["Hello", "don't", " ", "\n", "\t", "\x1c", "　", "é", "́", "ΑΣ", "<|endoftext|>", "<|end", "ß", "12", "!?", "x" * 90]
+    parts = ["Hello", "don't", " ", "\n", "\t", "\x1c", "　", "é", "́", "ΑΣ", "<|endoftext|>", "<|end", "ß", "\0", "12", "!?", "x" * 90]
     texts = ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randint(0, 60))) for _ in range(80)]
     texts += [None, "", "one two " * 3000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
