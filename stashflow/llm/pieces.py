@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Words whose ids a task keeps at hand; the table is emptied when full.
-CACHE_WORDS = 800_000
+#: Words whose ids a task keeps at hand; the table is emptied when full and at the task's end.
+CACHE_WORDS = 300_000
 #: Longer stretches without a space are encoded anew each time.
 CACHE_LENGTH = 64
 TEXTS_AT_ONCE = 256
@@ -62,7 +62,7 @@ def _encoder(definition: str):
                 del cache[w]
         return out
 
-    return encode
+    return encode, cache
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int = 0, id_col: str = "doc_id",
@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition)
+        encode, cache = _encoder(definition)
         for batch in batches:
             rows = iter(zip(batch.column(0).to_pylist(), batch.column(1)))
             while part := list(islice(rows, TEXTS_AT_ONCE)):
@@ -91,6 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int
                 kinds = (batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                                  names=["doc_id", "piece", "start", "length", "ids"])
+        cache.clear()  # the worker process outlives the task
 
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
