@@ -13,8 +13,18 @@ from pyspark.sql import Column, DataFrame, functions as F
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+_END = "end of document"
+
+
 def parse(text: Column) -> Column:
-    return F.call_function("try_parse_json", text)
+    """The document in ``text``; null unless the text is one JSON document and nothing else.
+
+    The parser stops after the first value, so the text is parsed as the first of two
+    array elements: anything that follows the document breaks the array or moves the second.
+    """
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    ended = F.call_function("try_variant_get", pair, F.lit("$[1]"), F.lit("string")) == _END
+    return F.when(ended, F.call_function("variant_get", pair, F.lit("$[0]")))
 
 
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:

@@ -4,9 +4,9 @@ Rules, in order:
 
 1. A note without the buyout marker is priced ``code_not_buyout`` (-2).
 2. The amount is the text from the first ASCII digit through the last ASCII
-   white-space character, read as a number with Java's syntax (exponent,
-   ``d``/``f`` suffix, surrounding spaces ignored). No such text, or text that
-   does not read, gives ``code_bad_amount`` (-3).
+   white-space character, read as a decimal number (exponent and ``d``/``f``
+   suffix allowed, surrounding spaces ignored). No such text, or text that is
+   not a finite decimal number, gives ``code_bad_amount`` (-3).
 3. The first accepted currency named anywhere in the lower-cased note, in the
    configured order, sets the rate; a -3 amount is scaled too.
 4. No currency gives ``code_unknown_currency`` (-1).
@@ -21,6 +21,7 @@ from stashflow.config import DEFAULT_RULES, MarketRules
 # First ASCII digit through the last ASCII white-space character; (?s) lets the
 # span cross line breaks.
 AMOUNT_PATTERN = r"(?s)[0-9].*[ \t\n\x0B\f\r]"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?[\x00-\x20]*$"
 
 
 def _col(c) -> Column:
@@ -30,7 +31,8 @@ def _col(c) -> Column:
 def amount_of(note, rules: MarketRules = DEFAULT_RULES) -> Column:
     """The numeric amount of a note, or null when no amount can be read."""
     text = F.regexp_extract(_col(note), AMOUNT_PATTERN, 0)
-    return F.when(text != "", text.try_cast("double"))
+    amount = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (amount < float("inf")), amount)
 
 
 def _scale(amount: Column, op: str, factor: float) -> Column:

@@ -58,9 +58,11 @@ def price_table_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | s
     Trailing statistics only look back, so rows at or after the moment are cut
     before any statistic is computed; the filter reaches the scan.
     """
-    moment = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
+    moment = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime.fromtimestamp(0, dt.timezone.utc)) // dt.timedelta(microseconds=1)
     rows = ls.statistics_input(tb.listings(spark, data_dir), rules)
-    rows = rows.where(F.col("ts") < F.to_utc_timestamp(moment, "UTC"))
+    rows = rows.where(F.col("ts") < F.timestamp_micros(F.lit(micros)))
     stats = ls.trailing_price_stats(ls.priced_listings(rows, rules), rules)
     latest = tt.latest_by_key(tt.price_rows(stats), "id", ["ts", "seq"])
     return latest.select(*PRICE_TABLE_COLUMNS, F.col("ts").alias("as_of"))

@@ -38,11 +38,11 @@ def dedup_strict(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAUL
 
 
 def currency_filter(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return fl.currency_filter(dd.distinct_sightings(tb.listings(spark, data_dir)), rules)
+    return dd.distinct_sightings(fl.currency_filter(tb.listings(spark, data_dir), rules))
 
 
 def league_filter(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    return fl.league_filter(dd.distinct_sightings(tb.listings(spark, data_dir)), rules)
+    return dd.distinct_sightings(fl.league_filter(tb.listings(spark, data_dir), rules))
 
 
 def eligible_listings(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:

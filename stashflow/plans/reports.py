@@ -145,6 +145,15 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, rules: MarketRule
              .select("cleanName", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
+def approx_price_quantiles_by_hour(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES,
+                                   accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th percentile of usable prices per name and hour from a quantile sketch."""
+    p = ls.priced_listings(ls.statistics_input(tb.listings(spark, data_dir), rules), rules)
+    q = F.percentile_approx("price", [0.5, 0.9], accuracy)
+    return (p.groupBy("cleanName", truncate("ts", HOUR).alias("hour")).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+             .select("cleanName", "hour", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
 def approx_hourly_distinct_items(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     rows = tb.listings(spark, data_dir)
     return rows.groupBy(truncate("ts", HOUR).alias("hour")).agg(

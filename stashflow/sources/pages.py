@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from stashflow.functions import jsonvals as jv
+from stashflow.session import checkpoint_root
 from stashflow.functions.messages import message_key
 
 PAGE_COLUMNS = ["cursor", "fetched_at", "body"]
@@ -121,9 +122,9 @@ def chain_gaps(pages: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise to the shared checkpoint folder when one is set, to keep plans short."""
-    sc = df.sparkSession.sparkContext
-    return df.checkpoint(eager=True) if sc._jsc.sc().getCheckpointDir().isDefined() else df
+    """Materialise to the shared checkpoint folder, so that joins of a round's result don't repeat it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def follow_chain(pages: DataFrame, start: str, max_pages: int) -> DataFrame:
@@ -156,7 +157,9 @@ def follow_chain(pages: DataFrame, start: str, max_pages: int) -> DataFrame:
 
 
 def chain_end(pages: DataFrame, chain: DataFrame) -> DataFrame:
-    """The cursor to resume from: the next_change_id of the last page of the chain."""
+    """The cursor to resume from: the last page's next_change_id, or its own cursor if it was unreadable."""
     last = chain.agg(F.max_by(F.struct("cursor", "fetched_at"), F.col("hop")).alias("_l")).select("_l.*")
-    return (pointers(pages).join(last, ["cursor", "fetched_at"], "inner")
-            .select(F.col("next_change_id").alias("resume_cursor")))
+    read = parse_pages(pages.join(last, ["cursor", "fetched_at"], "left_semi"))
+    following = jv.text(F.col("_v"), "$.next_change_id")
+    resume = F.when(F.coalesce("readable", F.lit(False)), following).otherwise(F.col("cursor"))
+    return read.select(resume.alias("resume_cursor")).where("resume_cursor is not null").distinct()

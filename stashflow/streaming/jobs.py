@@ -12,7 +12,7 @@ one and a replay changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stashflow.config import DEFAULT_RULES, MarketRules
 from stashflow.functions.moments import std_of
@@ -47,7 +47,7 @@ def batch_folder_sink(root: str):
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batch folders of a foreachBatch output, with the batch id as column ``batch_id``."""
     if not exists(spark, root):
-        return spark.createDataFrame([], schema.add("batch_id", IntegerType()))
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", IntegerType())]))
     return spark.read.parquet(root).withColumnRenamed("batch", "batch_id")
 
 

@@ -97,3 +97,32 @@ def test_message_key(spark):
     ts = dt.datetime(2026, 3, 2, 1, 11, 12, 910542, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(ts, "100-200")], "fetched_at timestamp, next_change_id string")
     assert df.select(message_key().alias("k")).first().k == "02/03/26 01:11:12100-200"
+
+
+def test_amounts_are_finite_decimals(spark):
+    from stashflow.functions.prices import asking_price
+
+    notes = {"~b/o 0x1p3 chaos": -3.0, "~b/o 1e999 chaos": -3.0, "~b/o 2.5 chaos": 2.5, "~b/o 1e2 chaos": 100.0, "~b/o 3. chaos": 3.0}
+    df = spark.createDataFrame([(n,) for n in notes], "note string")
+    assert {r.note: r.p for r in df.select("note", asking_price("note").alias("p")).collect()} == notes
+
+
+def test_only_whole_json_documents_parse(spark):
+    from pyspark.sql import functions as F
+    from stashflow.functions import jsonvals as jv
+
+    texts = {'{"a": "x"}': True, ' {"a": "x"} \n': True, '{"a": "x"} trailing': False, '{"a": "x"}, {"a": "y"}': False,
+             '{"a": "x"}] [': False, "": False, '{"a": ': False, "null": True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", jv.parse(F.col("t")).isNotNull().alias("ok")).collect()} == texts
+
+
+def test_the_moment_of_the_price_table_is_utc(spark, small):
+    from stashflow.plans.boards import price_table_as_of
+
+    utc = price_table_as_of(spark, small).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert price_table_as_of(spark, small).count() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
