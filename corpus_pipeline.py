@@ -16,12 +16,13 @@ from stashflow.llm.packing import pack
 from stashflow.llm.pieces import token_pieces
 from stashflow.llm.repeats import remaining_text, remove_repeats
 from stashflow.llm.simhash import simhash_groups
-from stashflow.llm.sized import broadcast_if_small
+from stashflow.llm.sized import broadcast_if_small, limit_batches
 from stashflow.session import work_dir
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in no language (null texts, texts without a letter) and names a missing language."""
+    limit_batches(spark)
     found = predict_language(F.col("text"), train_languages(docs))["lang_pred"]
     known = docs.select("*", found.alias("_found")).filter(F.col("_found") != UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
@@ -29,12 +30,14 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document of smallest id in each group of near-duplicates; rows without an id stay."""
+    limit_batches(spark)
     others = simhash_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct().checkpoint()
     return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes long passages that occur more than once; a document may end up empty, but stays."""
+    limit_batches(spark)
     kept = remove_repeats(docs).withColumn("text", remaining_text(F.col("text"), F.col("repeats")))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -47,6 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2048."""
+    limit_batches(spark)
     return pack(token_pieces(docs, tokenizer_path()).drop("ids"))
 
 

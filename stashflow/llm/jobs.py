@@ -21,6 +21,7 @@ from stashflow.llm.packing import pack
 from stashflow.llm.pieces import token_pieces
 from stashflow.llm.repeats import remove_repeats
 from stashflow.llm.simhash import simhash_groups
+from stashflow.llm.sized import limit_batches
 from stashflow.llm.toxicity import toxicity_score, train_toxicity
 from stashflow.session import checkpoint_root
 
@@ -30,6 +31,7 @@ TOXIC_FROM = 0.7
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     checkpoint_root(spark)
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -1,10 +1,20 @@
-"""Broadcast behind a check of the size."""
+"""Bounds on what is held at once: broadcast tables, and texts sent to Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def broadcast_if_small(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Marks a checkpointed table of narrow rows for broadcast if it has few enough; else Spark shuffles it."""
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lets Spark send texts to Python in batches of a few megabytes.
+
+    Its default of 10,000 rows suits numbers. With whole texts, buffers of that many
+    rows on both sides take a good part of a small executor's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
