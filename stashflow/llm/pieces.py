@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Words whose ids a task keeps at hand; the table is emptied when full and at the task's end.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 500_000
 #: Longer stretches without a space are encoded anew each time.
 CACHE_LENGTH = 64
 TEXTS_AT_ONCE = 256
