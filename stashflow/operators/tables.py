@@ -45,10 +45,13 @@ def read_listing_table(stored: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Stored rows with the keys of ``updates`` replaced by their update; nothing deleted."""
-    new = updates.select(*columns)
-    kept = stored.select(*columns).join(new.select(key), key, "left_anti")
-    return new.unionByName(kept)
+    """One row per key: its update if there is one, else the stored row; nothing deleted.
+
+    A union and one aggregation, so that expensive updates are evaluated once.
+    """
+    rows = (updates.select(*columns, F.lit(1).alias("_new"))
+            .unionByName(stored.select(*columns, F.lit(0).alias("_new"))))
+    return latest_by_key(rows, key, ["_new"]).select(*columns)
 
 
 def _differs(a: str, b: str, columns: list[str]) -> Column:

@@ -1,8 +1,7 @@
 """Jobs that load and query the serving tables (current listings and current prices).
 
-``listing_upsert`` and ``price_upsert`` compute the table a load leaves behind;
-``load_listing_table`` and ``load_price_table`` also write it as a new version
-under a table folder, creating the folder on first use.
+``load_table`` writes a load as a new version under a table folder, creating the
+table on first use.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from stashflow.config import DEFAULT_RULES, MarketRules
 from stashflow.operators import listings as ls
 from stashflow.operators import tables as tt
 from stashflow.plans import market as mk
+from stashflow.session import work_dir
+from stashflow.sources import store
 from stashflow.sources import tables as tb
 from stashflow.sources.tables import LISTING_TABLE_COLUMNS, PRICE_TABLE_COLUMNS
 
@@ -23,10 +24,33 @@ def stored_listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tt.read_listing_table(tb.item_board(spark, data_dir))
 
 
+def load_table(updates: DataFrame, table_root: str, key: str, columns: list[str],
+               initial: DataFrame | None = None) -> tuple[str, DataFrame]:
+    """Upsert ``updates`` into the table at ``table_root`` and write the next version.
+
+    The table is created from ``initial`` (or empty) when absent. Returns the
+    new version's path and the rows that were inserted or changed. Loading
+    the same updates again writes an identical version and reports no change.
+    """
+    spark = updates.sparkSession
+    current = store.read_current(spark, table_root)
+    if current is None:
+        current = initial if initial is not None else spark.createDataFrame([], updates.select(*columns).schema)
+    path = store.write_next(tt.upsert(current, updates, key, columns), table_root)
+    return path, tt.changed_rows(current, spark.read.parquet(path), key, columns)
+
+
+def loaded(updates: DataFrame, name: str, columns: list[str], initial: DataFrame) -> DataFrame:
+    """The table that a load into a new folder leaves behind, read back."""
+    spark = updates.sparkSession
+    path, _ = load_table(updates, work_dir(spark, name), "id", columns, initial)
+    return spark.read.parquet(path)
+
+
 def listing_upsert(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """The listing table after loading the enriched listings: latest row per id replaces the stored one."""
     updates = tt.listing_updates(mk.listing_table_rows(spark, data_dir, rules), ["ts", "seq"])
-    return tt.upsert(stored_listing_table(spark, data_dir), updates, "id", LISTING_TABLE_COLUMNS)
+    return loaded(updates, "listing_table", LISTING_TABLE_COLUMNS, stored_listing_table(spark, data_dir))
 
 
 def listing_change_feed(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
@@ -38,7 +62,7 @@ def listing_change_feed(spark: SparkSession, data_dir: str, rules: MarketRules =
 def price_upsert(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """The price table after loading each name's statistics as of its latest priced listing."""
     updates = tt.price_updates(mk.price_table_rows(spark, data_dir, rules), ["ts", "seq"])
-    return tt.upsert(tb.price_board(spark, data_dir), updates, "id", PRICE_TABLE_COLUMNS)
+    return loaded(updates, "price_table", PRICE_TABLE_COLUMNS, tb.price_board(spark, data_dir))
 
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

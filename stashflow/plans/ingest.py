@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stashflow.functions import jsonvals as jv
 from stashflow.operators import dedup as dd
+from stashflow.session import work_dir
 from stashflow.sources import pages as pg
 from stashflow.sources import store
 from stashflow.sources import tables as tb
@@ -19,18 +20,15 @@ from stashflow.sources import topic as tp
 FLAT_NO_POINTER = [c for c in pg.FLAT_COLUMNS if c != "next_change_id"]
 
 
-def ingest_pages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One topic message per listed item of every fetched page, refetches included."""
-    return pg.to_messages(tb.market_pages(spark, data_dir))
+def publish_pages(pages: DataFrame, root: str) -> DataFrame:
+    """Publishes the items of ``pages`` to ``<root>/topic`` and sets unreadable pages aside; returns the messages."""
+    pg.quarantine(pages).write.parquet(f"{root}/quarantine")
+    return tp.publish(pg.to_messages(pages), F.col("key"), F.col("value"), F.col("fetched_at"), "listings_raw", root)
 
 
-def ingest_pages_job(pages: DataFrame, topic_path: str, topic: str = "listings_raw",
-                     partitions: int = 8) -> DataFrame:
-    """Publish the items of ``pages`` to the topic folder and return the quarantined pages."""
-    m = pg.to_messages(pages)
-    tp.write_messages(tp.as_messages(m, F.col("key"), F.col("value"), F.col("fetched_at"), topic, partitions),
-                      topic_path)
-    return pg.quarantine(pages)
+def ingest_pages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One topic message per listed item of every fetched page, refetches included."""
+    return publish_pages(tb.market_pages(spark, data_dir), work_dir(spark, "ingest"))
 
 
 def ingest_from_cursor(spark: SparkSession, data_dir: str, start: str | None = None,
@@ -41,7 +39,7 @@ def ingest_from_cursor(spark: SparkSession, data_dir: str, start: str | None = N
         start = pages.agg(F.min("cursor")).first()[0]
     chain = pg.follow_chain(pages, start, max_pages)
     fetches = pages.join(chain.select("cursor", "fetched_at"), ["cursor", "fetched_at"], "left_semi")
-    msgs = pg.to_messages(fetches)
+    msgs = publish_pages(fetches, work_dir(spark, "ingest"))
     return msgs.join(chain.select("cursor", "hop"), "cursor", "inner").select(
         "hop", "cursor", "fetched_at", "stash_pos", "item_pos", "key", "value")
 
@@ -56,22 +54,31 @@ def resume_cursor(spark: SparkSession, data_dir: str, start: str | None = None,
 
 
 def archive_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.latest_fetch_per_cursor(tb.market_pages(spark, data_dir))
+    """The page archive after all pages were loaded into a new one."""
+    return archive_job(tb.market_pages(spark, data_dir), work_dir(spark, "archive"))
 
 
-def archive_job(pages: DataFrame, archive_root: str) -> str:
-    """Merge new fetches into the page archive and write the next version.
+def archive_job(pages: DataFrame, archive_root: str) -> DataFrame:
+    """Merge fetches into the page archive, write its next version and return it.
 
-    The archive keeps the latest fetch per cursor and a log of fetch keys, so
-    rerunning a load changes nothing and an older refetch only raises the count.
+    ``<root>/fetches`` logs every (cursor, fetch time) with its number of rows and
+    ``<root>/pages`` holds the latest fetch per cursor. Both merges give the same
+    result when repeated, so a load that failed half-way is simply run again.
     """
     spark = pages.sparkSession
-    prev = store.current(spark, archive_root)
-    fetches = pages.select("cursor", "fetched_at", "body")
-    if prev is not None:
-        old = spark.read.parquet(prev)
-        fetches = old.select("cursor", "fetched_at", "body").unionByName(fetches).dropDuplicates(["cursor", "fetched_at"])
-    return store.write_next(pg.latest_fetch_per_cursor(fetches), archive_root)
+    fetches = pages.groupBy("cursor", "fetched_at").agg(F.count(F.lit(1)).alias("copies"))
+    logged = store.read_current(spark, f"{archive_root}/fetches")
+    if logged is not None:
+        fetches = fetches.unionByName(logged).groupBy("cursor", "fetched_at").agg(F.max("copies").alias("copies"))
+    fetches = spark.read.parquet(store.write_next(fetches, f"{archive_root}/fetches"))
+    counts = fetches.groupBy(F.col("cursor").alias("_cursor")).agg(F.sum("copies").alias("fetch_count"))
+
+    bodies, archived = pages.select(*pg.PAGE_COLUMNS), store.read_current(spark, f"{archive_root}/pages")
+    if archived is not None:
+        bodies = bodies.unionByName(archived.select(*pg.PAGE_COLUMNS))
+    latest = pg.latest_fetch_per_cursor(bodies).drop("fetch_count")
+    latest = latest.join(counts, F.col("cursor").eqNullSafe(F.col("_cursor"))).drop("_cursor")
+    return spark.read.parquet(store.write_next(latest, f"{archive_root}/pages"))
 
 
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +95,10 @@ def page_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archive_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive (latest fetch per cursor) flattened into a typed listing table with ts."""
-    latest = pg.latest_fetch_per_cursor(tb.market_pages(spark, data_dir)).select("cursor", "fetched_at", "body")
-    flat = pg.flatten(latest)
-    return flat.select(*FLAT_NO_POINTER, F.col("fetched_at").alias("ts"))
+    root = work_dir(spark, "archive")
+    flat = pg.flatten(archive_job(tb.market_pages(spark, data_dir), root))
+    flat.select(*FLAT_NO_POINTER, F.col("fetched_at").alias("ts")).write.parquet(f"{root}/listings")
+    return spark.read.parquet(f"{root}/listings")
 
 
 def stash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,20 +114,26 @@ def stash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("stashID", "accountName", "stashName", "fetched_at", "item_pos", "id", "typeLine", "note")
 
 
-def decode_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tp.decode(tb.topic_records(spark, data_dir))
-
-
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tp.quarantine(tb.topic_records(spark, data_dir))
-
-
 def decode_job(messages: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Append decoded rows to the typed listing table and bad messages to the quarantine."""
     tp.decode(messages).write.mode("append").parquet(table_path)
     tp.quarantine(messages).write.mode("append").parquet(quarantine_path)
 
 
+def decode_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed listing table that decoding the raw topic fills."""
+    root = work_dir(spark, "decoded")
+    decode_job(tb.topic_records(spark, data_dir), f"{root}/listings", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/listings")
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that decoding the raw topic sets aside."""
+    root = work_dir(spark, "decoded")
+    decode_job(tb.topic_records(spark, data_dir), f"{root}/listings", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
 def encode_listing_json(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dd.distinct_sightings(tb.listings(spark, data_dir))
     return rows.select("seq", tp.listing_json(rows).alias("value"))
@@ -134,8 +148,7 @@ def topic_roundtrip_job(rows: DataFrame, topic_path: str, topic: str = "listings
     outside the typed columns.
     """
     spark = rows.sparkSession
-    msgs = tp.as_messages(rows, F.col("seq").cast("string"), tp.listing_json(rows), F.col("ts"), topic, partitions)
-    tp.write_messages(msgs, topic_path)
+    tp.append_messages(rows, F.col("seq").cast("string"), tp.listing_json(rows), F.col("ts"), topic, topic_path, partitions)
     back = tp.read_messages(spark, topic_path).withColumn("_v", jv.parse(F.col("value")))
     return back.select(F.col("key").cast("bigint").alias("seq"), F.col("timestamp").alias("ts"),
                        *tp.typed_fields(F.col("_v")), tp.residual_fields(F.col("_v")).alias("_rest"))

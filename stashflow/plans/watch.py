@@ -7,17 +7,17 @@ listing operator runs unchanged on decoded messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stashflow.config import DEFAULT_RULES, MarketRules
 from stashflow.functions import jsonvals as jv
 from stashflow.operators import listings as ls
 from stashflow.operators import tables as tt
 from stashflow.operators.dedup import distinct_sightings
+from stashflow.plans.boards import load_table, loaded, stored_listing_table
 from stashflow.plans.ingest import topic_roundtrip_job
 from stashflow.plans.subscribers import alerts_on_changes
 from stashflow.session import work_dir
-from stashflow.sources import store
 from stashflow.sources import tables as tb
 from stashflow.sources import topic as tp
 from stashflow.sources.tables import LISTING_TABLE_COLUMNS, PRICE_TABLE_COLUMNS
@@ -36,23 +36,36 @@ def enriched_from_topic(messages: DataFrame, rules: MarketRules = DEFAULT_RULES)
 
 
 def stats_from_topic(messages: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    rows = ls.priced_listings(decoded_listings(messages), rules).select("seq", "ts", "cleanName", "price")
+    rows = ls.priced_listings(ls.statistics_input(decoded_listings(messages), rules), rules).select("seq", "ts", "cleanName", "price")
     return ls.trailing_price_stats(rows, rules)
 
 
+def _position() -> Column:
+    """Message key: the place of the source message in the raw topic."""
+    return F.concat_ws("-", "partition", "offset")
+
+
 def publish_enriched_listings(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    """Listing branch: one enriched JSON message per kept listing."""
-    e = enriched_from_topic(tb.topic_records(spark, data_dir), rules)
+    """Listing branch: publishes one enriched JSON message per kept listing; bad messages are set aside."""
+    root, raw = work_dir(spark, "enriched"), tb.topic_records(spark, data_dir)
+    tp.quarantine(raw).write.parquet(f"{root}/quarantine")
+    e = enriched_from_topic(raw, rules)
     value = jv.object_json(None, {f: jv.to_variant(F.col(f)) for f in ENRICHED_FIELDS})
-    return e.select(F.col("seq.partition").alias("partition"), F.col("seq.offset").alias("offset"), "ts",
+    rows = e.select(F.col("seq.partition").alias("partition"), F.col("seq.offset").alias("offset"), "ts",
                     value.alias("value"))
+    return tp.publish(rows, _position(), F.col("value"), F.col("ts"), "listings_enriched", root)
 
 
 def publish_price_stats(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    """Statistics branch: each priced eligible listing with its name's trailing statistics."""
-    s = stats_from_topic(tb.topic_records(spark, data_dir), rules)
-    return s.select(F.col("seq.partition").alias("partition"), F.col("seq.offset").alias("offset"), "ts",
+    """Statistics branch: publishes each priced eligible listing with its name's trailing statistics;
+    bad messages are set aside."""
+    root, raw = work_dir(spark, "price_stats"), tb.topic_records(spark, data_dir)
+    tp.quarantine(raw).write.parquet(f"{root}/quarantine")
+    s = stats_from_topic(raw, rules)
+    rows = s.select(F.col("seq.partition").alias("partition"), F.col("seq.offset").alias("offset"), "ts",
                     "cleanName", "price", "n", "avgPrice", "STD", "threshold")
+    value = F.to_json(F.struct("cleanName", "price", "n", "avgPrice", "STD", "threshold"))
+    return tp.publish(rows, _position(), value, F.col("ts"), "price_stats", root)
 
 
 def _listing_updates(messages: DataFrame, rules: MarketRules) -> DataFrame:
@@ -64,37 +77,15 @@ def _price_updates(messages: DataFrame, rules: MarketRules) -> DataFrame:
 
 
 def listing_table_load(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    """Listing table after upserting the enriched listings of the raw topic into the stored one."""
-    stored = tt.read_listing_table(tb.item_board(spark, data_dir))
-    return tt.upsert(stored, _listing_updates(tb.topic_records(spark, data_dir), rules), "id", LISTING_TABLE_COLUMNS)
+    """Loads the enriched listings of the raw topic into the listing table and returns the table."""
+    return loaded(_listing_updates(tb.topic_records(spark, data_dir), rules), "listing_table", LISTING_TABLE_COLUMNS,
+                  stored_listing_table(spark, data_dir))
 
 
 def price_table_load(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    stored = tb.price_board(spark, data_dir)
-    return tt.upsert(stored, _price_updates(tb.topic_records(spark, data_dir), rules), "id", PRICE_TABLE_COLUMNS)
-
-
-def load_table_job(updates: DataFrame, table_root: str, key: str, columns: list[str],
-                   initial: DataFrame | None = None) -> tuple[str, DataFrame]:
-    """Upsert ``updates`` into the table at ``table_root`` and write the next version.
-
-    The table is created from ``initial`` (or empty) when absent. Returns the
-    new version's path and the rows that were inserted or changed. Loading
-    the same updates again writes an identical version and reports no change.
-    """
-    spark = updates.sparkSession
-    prev = store.current(spark, table_root)
-    if prev is not None:
-        current = spark.read.parquet(prev)
-    elif initial is not None:
-        current = initial.select(*columns)
-    else:
-        current = spark.createDataFrame([], updates.select(*columns).schema)
-    new = tt.upsert(current, updates, key, columns)
-    path = store.write_next(new, table_root)
-    written = spark.read.parquet(path)
-    changes = tt.changed_rows(current, written.join(updates.select(key), key, "left_semi"), key, columns)
-    return path, changes
+    """Loads each name's latest statistics from the raw topic into the price table and returns the table."""
+    return loaded(_price_updates(tb.topic_records(spark, data_dir), rules), "price_table", PRICE_TABLE_COLUMNS,
+                  tb.price_board(spark, data_dir))
 
 
 def batch_market_watch_job(messages: DataFrame, listing_root: str, price_root: str, alerts_path: str,
@@ -108,8 +99,8 @@ def batch_market_watch_job(messages: DataFrame, listing_root: str, price_root: s
     """
     spark = messages.sparkSession
     listing_updates = _listing_updates(messages, rules)
-    _, changes = load_table_job(listing_updates, listing_root, "id", LISTING_TABLE_COLUMNS, initial_listings)
-    price_path, _ = load_table_job(_price_updates(messages, rules), price_root, "id", PRICE_TABLE_COLUMNS,
+    _, changes = load_table(listing_updates, listing_root, "id", LISTING_TABLE_COLUMNS, initial_listings)
+    price_path, _ = load_table(_price_updates(messages, rules), price_root, "id", PRICE_TABLE_COLUMNS,
                                    initial_prices)
     alerts = alerts_on_changes(changes, subs, spark.read.parquet(price_path), rules)
     alerts.write.mode("overwrite").parquet(alerts_path)
@@ -121,7 +112,7 @@ def batch_market_watch(spark: SparkSession, data_dir: str, rules: MarketRules =
     root = work_dir(spark, "market_watch")
     return batch_market_watch_job(
         tb.topic_records(spark, data_dir), f"{root}/listing_table", f"{root}/price_table", f"{root}/alerts",
-        tb.subscriptions(spark, data_dir), tt.read_listing_table(tb.item_board(spark, data_dir)),
+        tb.subscriptions(spark, data_dir), stored_listing_table(spark, data_dir),
         tb.price_board(spark, data_dir), rules)
 
 
