@@ -29,10 +29,16 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document of smallest id in each group of near-duplicates; rows without an id stay."""
+    """Keeps one row of each group of near-duplicates: the one of smallest id, or any if none has an id."""
     limit_batches(spark)
-    others = simhash_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    # Ids may repeat or be null. The keys are written out, so that every later read finds the same ones.
+    keyed = f"{work_dir(spark, 'keyed')}/rows"
+    docs.withColumn("_key", F.monotonically_increasing_id()).write.parquet(keyed)
+    rows = spark.read.parquet(keyed)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_key").alias("key"))
+    groups = simhash_groups(rows.select(order.alias("place"), "text"), "place")
+    others = groups.filter("doc_id.key <> component_id.key").select(F.col("doc_id.key").alias("_key")).checkpoint()
+    return rows.join(broadcast_if_small(others), "_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +49,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item; rows without an id stay."""
-    leaked = find_leaks(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_small(leaked), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that contain a benchmark item."""
+    # Whether a row leaks depends on its text alone, so the text's digest is the key; ids may repeat or be null.
+    rows = docs.withColumn("_key", F.sha2("text", 256))
+    leaked = find_leaks(rows, read(spark, data_dir, "benchmark"), id_col="_key").select(F.col("doc_id").alias("_key"))
+    return rows.join(broadcast_if_small(leaked.distinct().checkpoint()), "_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
