@@ -21,11 +21,11 @@ from stashflow.session import work_dir
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language (null texts, texts without a letter) and names a missing language."""
+    """Drops null texts and texts without a letter, and names a missing language if any could be learned."""
     limit_batches(spark)
     found = predict_language(F.col("text"), train_languages(docs))["lang_pred"]
-    known = docs.select("*", found.alias("_found")).filter(F.col("_found") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    known = docs.filter(F.rlike("text", F.lit(r"\p{L}"))).select("*", found.alias("_found"))
+    return known.withColumn("lang", F.coalesce("lang", F.nullif("_found", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,3 +34,10 @@ def test_only_rows_with_a_benchmark_item_go(spark, scratch_dir):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     docs = table(spark, [(1, prose(1) + " " + item), (1, prose(2)), (None, item + " " + prose(3)), (None, prose(4))])
     assert kept(pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)) == sorted([(1, prose(2)), (None, prose(4))], key=str)
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "Plain words."), (2, "été"), (3, "12 + 3"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, None, "made up", 0) for i, t in rows], SCHEMA)
+    got = pipeline.keep_known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "Plain words.", None), (2, "été", None)]
