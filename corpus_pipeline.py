@@ -13,8 +13,8 @@ from stashflow.llm.jobs import read, tokenizer_path
 from stashflow.llm.language import UNKNOWN, predict_language, train_languages
 from stashflow.llm.leaks import find_leaks
 from stashflow.llm.packing import pack
+from stashflow.llm.passages import remove_passages
 from stashflow.llm.pieces import token_pieces
-from stashflow.llm.repeats import remaining_text, remove_repeats
 from stashflow.llm.simhash import simhash_groups
 from stashflow.llm.sized import broadcast_if_small, limit_batches
 from stashflow.session import work_dir
@@ -42,9 +42,9 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes long passages that occur more than once; a document may end up empty, but stays."""
+    """Removes passages of over 50 words that occur more than once; a document may end up empty, but stays."""
     limit_batches(spark)
-    kept = remove_repeats(docs).withColumn("text", remaining_text(F.col("text"), F.col("repeats")))
+    kept = remove_passages(docs, words=51)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

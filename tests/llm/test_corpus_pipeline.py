@@ -41,3 +41,13 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     docs = spark.createDataFrame([(i, t, None, "made up", 0) for i, t in rows], SCHEMA)
     got = pipeline.keep_known_language(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "Plain words.", None), (2, "été", None)]
+
+
+def test_shared_passages_of_over_fifty_words_go(spark):
+    short = " ".join(random.Random(5).choices("abcdefghij", k=51))  # 101 bytes
+    fifty = " ".join(prose(6).split()[:50])
+    signs = "".join(chr(0x4E00 + i * 37) for i in range(60))
+    rows = [(1, f"{prose(1)} {short} end"), (2, f"{short}\n{prose(2)}"), (None, f"{prose(3)} {fifty} {signs}"),
+            (3, f"{fifty} {prose(4)} {signs} end"), (4, "")]
+    want = [(1, f"{prose(1)} end"), (2, prose(2)), (None, f"{prose(3)} {fifty} "), (3, f"{fifty} {prose(4)} end"), (4, "")]
+    assert kept(pipeline.cut_repeated_passages(spark, table(spark, rows), "")) == sorted(want, key=str)
