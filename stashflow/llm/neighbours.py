@@ -26,6 +26,9 @@ SAMPLE = 20_000
 LEAF = 400
 #: Share of all vectors, copies across trees counted, that the leaves of a query hold.
 SHARE = 0.9
+#: Scores are rounded to so many digits: the same angle can differ in the last bits.
+DIGITS = 12
+TIE = 10.0 ** -DIGITS
 
 
 @dataclass(frozen=True)
@@ -129,15 +132,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_
     def rank(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(there):
             return pd.DataFrame({"q": [], "vec_id": [], "score": []})
-        b, out = _unit(there["v"]), []
+        b, first, out = _unit(there["v"]), np.array([i[0] for i in there["ids"]]), []
         for at in range(0, len(asking), 256):
             part = asking.iloc[at:at + 256]
             near = _unit(part["v"]) @ b.T
-            best = np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k + 1]
-            for q, hits, scores in zip(part["q"], best, near):
-                ids = there["ids"].iloc[hits]
+            last = max(near.shape[1] - k - 1, 0)
+            least = np.partition(near, last, axis=1)[:, last]
+            for q, low, scores in zip(part["q"], least, near):
+                # All entries that tie with the last one compete by their smallest id.
+                hits = np.flatnonzero(scores >= low - TIE)
+                score = scores[hits].round(DIGITS)
+                best = np.lexsort((first[hits], -score))[:k + 1]
+                ids = there["ids"].iloc[hits[best]]
                 out.append(pd.DataFrame({"q": q, "vec_id": np.concatenate(list(ids)),
-                                         "score": np.repeat(scores[hits], [len(i) for i in ids])}))
+                                         "score": np.repeat(score[best], [len(i) for i in ids])}))
         return pd.concat(out)
 
     # Equal query vectors are searched once, under their smallest id.

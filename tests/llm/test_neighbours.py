@@ -34,3 +34,10 @@ def test_few_and_no_vectors(spark):
     got = [(r.query_id, r.rank, r.vec_id) for r in nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()]
     assert got == [(0, 1, 2), (0, 2, 1)]
     assert nearest(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_ties_of_many_different_vectors_go_to_the_smaller_ids(spark):
+    rows = [(0, [1.0] + [0.0] * 60)] + [(i, [float(i)] + [float(i) * (j == i) for j in range(1, 61)]) for i in range(60, 0, -1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    got = nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
