@@ -12,18 +12,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 BLOCK_BYTES = 4 << 20
+#: Bytes that a task reads, block by block, unless that takes more than ``MOST_TASKS``.
+TASK_BYTES = 8 * BLOCK_BYTES
+MOST_TASKS = 10_000
 
 
-def token_file_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``file, block, ids`` of raw token files; ``block_bytes`` must be a multiple of the id width."""
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content")
-    last = F.greatest(F.ceil(F.octet_length("content") / block_bytes).cast("int") - 1, F.lit(0))
-    blocks = files.select("file", "content", F.explode(F.sequence(F.lit(0), last)).alias("block"))
-    return blocks.select("file", F.col("block").cast("long").alias("block"),
-                         F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("ids"))
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    if path.startswith(("file:", "/")):
+        return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(path)
+
+
+def _read_ranges(block_bytes: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, block, size in zip(*(batch.column(c).to_pylist() for c in ("file", "block", "size"))):
+                files, at = file_system(path)
+                with files.open_input_file(at) as file:
+                    ids = file.read_at(size, block * block_bytes)
+                if len(ids) != size:
+                    raise OSError(f"{path} changed while it was read")
+                yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([block], pa.int64()), pa.array([ids], pa.binary())],
+                                                 names=["file", "block", "ids"])
+    return read
+
+
+def token_file_blocks(spark: SparkSession, path: str | list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``file, block, ids`` of raw token files; ``block_bytes`` must be a multiple of the id width.
+
+    Every block is a byte range read by itself, so a file of any size is spread over tasks.
+    """
+    # Only names and sizes are asked for, so Spark opens no file here.
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
+    last = F.greatest(F.ceil(F.col("length") / block_bytes) - 1, F.lit(0)).cast("long")
+    blocks = files.select("file", "length", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    blocks = blocks.select("file", "block", F.least(F.lit(block_bytes), F.col("length") - F.col("block") * block_bytes).alias("size"))
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, min(-(-total // TASK_BYTES), MOST_TASKS))
+    return blocks.repartition(tasks).mapInArrow(_read_ranges(block_bytes), "file string, block long, ids binary")
 
 
 def document_lengths(blocks: DataFrame, end_id: int, id_type: str = "<u4") -> DataFrame:

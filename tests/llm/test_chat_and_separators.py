@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stashflow.llm.chat import format_conversations, read_turns, unescape
 from stashflow.llm.separators import document_lengths, token_file_blocks
@@ -40,3 +41,13 @@ def test_lengths_equal_a_walk(spark, tmp_path):
     got = [(r.file.split("/")[-1], r.document, r.start, r.n_tokens, r.closed) for r in document_lengths(blocks, 0, "<u2").collect()]
     assert len(got) == len(want) and set(got) == want
     assert document_lengths(blocks.limit(0), 0).count() == 0
+
+
+def test_a_file_of_over_two_gigabytes_is_read_in_ranges(spark, tmp_path):
+    size = (2 << 30) + 12  # a sparse file: it takes no room on disk
+    with open(tmp_path / "large.bin", "wb") as file:
+        file.truncate(size)
+    blocks = token_file_blocks(spark, f"file://{tmp_path}", block_bytes=64 << 20)
+    assert blocks.rdd.getNumPartitions() > 8
+    sizes = blocks.filter("block >= 31").select("block", F.octet_length("ids").alias("n")).collect()
+    assert sorted(map(tuple, sizes)) == [(31, 64 << 20), (32, 12)]
