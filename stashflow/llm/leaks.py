@@ -4,12 +4,12 @@ An item leaks into a text if the text holds at least ``threshold`` of the item's
 distinct five-word shingles. Items are short and texts can be long, so plain
 MinHash similarity between them is near zero. The search is for containment:
 
-* Items are partitioned by size (powers of two of their shingle count). An item
-  of n shingles may miss n - ceil(threshold x n) of them. It is sketched by one
-  more than that of its smallest hashes: a text that contains the item holds at
-  least one of them, so none is lost.
-* A text's sketch for a size class is every shingle hash up to the largest hash
-  in the class's item sketches. Matching hashes give candidate pairs.
+* An item of n shingles may miss n - ceil(threshold x n) of them. It is sketched
+  by one more than that of its smallest hashes: a text that contains the item
+  holds at least one of them, so none is lost.
+* A text is looked up by every shingle hash up to the largest hash in any sketch.
+  The search is not partitioned by size: one short item with a high hash raises
+  that bound for all. Matching hashes give candidate pairs.
 * Candidates are verified by exact containment of the shingles' words.
 
 Words are runs of letters and digits, in lower case. Items of fewer than five
