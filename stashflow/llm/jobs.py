@@ -12,6 +12,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from stashflow.llm.centroids import cluster_vectors
 from stashflow.llm.chat import format_conversations, read_turns, unescape
 from stashflow.llm.language import predict_language, train_languages
 from stashflow.llm.leaks import find_leaks
@@ -19,6 +20,7 @@ from stashflow.llm.licences import known_licences, scan_licences
 from stashflow.llm.neighbours import nearest
 from stashflow.llm.packing import pack
 from stashflow.llm.pieces import token_pieces
+from stashflow.llm.quality import quality_score, train_quality
 from stashflow.llm.repeats import remove_repeats
 from stashflow.llm.simhash import simhash_groups
 from stashflow.llm.sized import limit_batches
@@ -27,6 +29,8 @@ from stashflow.session import checkpoint_root
 
 #: Texts scoring at least this much are called toxic.
 TOXIC_FROM = 0.7
+#: Texts scoring at least this much are good enough to keep.
+GOOD_FROM = 0.3
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,6 +74,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; a fifth of them, by id, is held out of the training."""
+    docs, held_out, about = read(spark, data_dir, "documents"), _fold(5) == 0, ("n_chars",)
+    machine = train_quality(docs.filter(~held_out), read(spark, data_dir, "labels").filter(~held_out), about)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), machine, about).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash_groups(read(spark, data_dir, "documents"))
@@ -97,6 +109,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector after three rounds with 16 centroids."""
+    return cluster_vectors(read(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id").drop("centroid")
+
+
 _DIGESTS = T.StructType([T.StructField("n_turns", T.LongType()), T.StructField("turns_sha256", T.StringType()),
                          T.StructField("loss_chars", T.LongType()), T.StructField("loss_sha256", T.StringType())])
 
