@@ -11,23 +11,28 @@ one and a replay changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stashflow.config import DEFAULT_RULES, MarketRules
-from stashflow.functions.moments import std_of
 from stashflow.operators import alerts as al
 from stashflow.operators import listings as ls
 from stashflow.operators import tables as tt
 from stashflow.operators.filters import currency_filter, league_filter, priced
+from stashflow.operators.timebuckets import bucket
+from stashflow.operators.trailing import stats_columns
+from stashflow.operators.windows import supply_counts
 from stashflow.plans import subscribers as sb
 from stashflow.sources import pages as pg
 from stashflow.sources.store import exists, versions_like
 from stashflow.sources import topic as tp
 from stashflow.sources.tables import LISTING_COLUMNS, LISTING_TABLE_COLUMNS, PRICE_TABLE_COLUMNS
-from stashflow.streaming.state import first_per_slot, trailing_as_arrived
-
-DEFAULT_LATENESS = "3 days"
+from stashflow.session import checkpoint_root
+from stashflow.streaming.arrivals import trailing_as_arrived
+from stashflow.streaming.batches import BatchTable, days_of
 
 
 def read_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
@@ -61,49 +66,99 @@ def run_available(writer, checkpoint: str) -> None:
 
 # -- listings -----------------------------------------------------------------------------------
 
-def dedup_stream(rows: DataFrame, rules: MarketRules = DEFAULT_RULES, order: tuple[str, ...] = ("seq",),
-                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """First arrival of each listing identity in each slot."""
-    return first_per_slot(rows, list(rules.identity), list(order), lateness, rules)
-
+@dataclass(frozen=True)
+class ListingStream:
+    """The steps of a stream of listings, for use in ``foreachBatch``; what they keep lies below ``root``.
 
-def clean_stream(rows: DataFrame, rules: MarketRules = DEFAULT_RULES, order: tuple[str, ...] = ("seq",),
-                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Dedup, both filters, clean name and price: the eligible listings as they arrive.
-
-    The currency filter runs before the dedup (the note is part of the
-    identity), which shrinks the state; the league filter must follow it.
+    ``order`` tells the order of arrival and identifies a row. Steps read what earlier
+    batches left and replace what the batch itself wrote, so a batch can be repeated. No state expires:
+    a row counts however late it is.
     """
-    kept = league_filter(dedup_stream(currency_filter(rows, rules), rules, order, lateness), rules)
-    return ls.with_price(ls.with_clean_name(kept), rules)
-
-
-def stats_stream(clean: DataFrame, rules: MarketRules = DEFAULT_RULES, order: tuple[str, ...] = ("seq",),
-                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each priced row with its name's trailing statistics as known when it arrived."""
-    rows = priced(clean).select(*order, "ts", "cleanName", "price")
-    m = trailing_as_arrived(rows, "cleanName", "price", list(order), lateness, rules)
-    mom = F.struct("n", "mean", "m2")
-    std = std_of(mom)
-    return m.select(*order, "cleanName", "ts", "price", "n", F.col("mean").alias("avgPrice"), std.alias("STD"),
-                    (F.col("mean") - F.lit(rules.stored_threshold_deviations) * std).alias("threshold"))
 
+    root: str
+    order: tuple[str, ...] = ("seq",)
+    rules: MarketRules = DEFAULT_RULES
+
+    @property
+    def _passed(self) -> BatchTable:
+        return BatchTable(f"{self.root}/sightings")
+
+    def sightings(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All sightings passed so far; ``schema`` is that of the stream's rows."""
+        return self._passed.before(spark, schema)
+
+    def new_sightings(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """First arrival of each listing identity in each slot, over all batches so far."""
+        slot = [*self.rules.identity, "_slot"]
+        first = (rows.withColumn("_slot", bucket("ts", self.rules.dedup_slot_seconds)).groupBy(*slot)
+                 .agg(F.min_by(F.struct(*rows.columns), F.struct(*self.order)).alias("_row")))
+        before = self._passed.before(rows.sparkSession, rows.schema, batch_id, days_of(rows))
+        before = before.withColumn("_slot", bucket("ts", self.rules.dedup_slot_seconds))
+        known = reduce(Column.__and__, [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in slot])
+        return self._passed.put(first.alias("n").join(before.alias("b"), known, "left_anti").select("_row.*"), batch_id)
+
+    def _named(self, sightings: DataFrame) -> DataFrame:
+        return ls.with_price(ls.with_clean_name(league_filter(sightings, self.rules)), self.rules)
+
+    def eligible(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """New sightings in an accepted currency and league, named and priced.
+
+        The currency filter runs before the dedup (the note is part of the
+        identity), which keeps the stored sightings few; the league filter must follow it.
+        """
+        return self._named(self.new_sightings(currency_filter(rows, self.rules), batch_id))
+
+    def _earlier(self, clean: DataFrame, batch_id: int) -> DataFrame:
+        """Eligible rows of earlier batches on the days of ``clean``."""
+        stored = StructType([f for f in clean.schema.fields if f.name not in ("cleanName", "price", "price_status")])
+        return self._named(self._passed.before(clean.sparkSession, stored, batch_id, days_of(clean)))
+
+    def price_stats(self, clean: DataFrame, batch_id: int) -> DataFrame:
+        """Each priced row with its name's trailing statistics as known when it arrived."""
+        keep = list(dict.fromkeys([*self.order, "cleanName", "ts", "price"]))
+        m = trailing_as_arrived(priced(clean).select(*keep), priced(self._earlier(clean, batch_id)), BatchTable(f"{self.root}/price_totals"),
+                                batch_id, "cleanName", "price", list(self.order), self.rules)
+        m = m.withColumn("_m", F.struct("n", "mean", "m2"))
+        return m.select(*keep, *stats_columns("_m", self.rules))
+
+    def enriched(self, clean: DataFrame, batch_id: int) -> DataFrame:
+        """Eligible rows with their message and the supply of their type over rows that arrived no later."""
+        rows = clean.select(*[c for c in clean.columns if c != "extra"])
+        m = trailing_as_arrived(rows, self._earlier(clean, batch_id), BatchTable(f"{self.root}/supply_totals"),
+                                batch_id, "typeLine", None, list(self.order), self.rules)
+        return ls.with_message(m.withColumnRenamed("n", "count").drop("mean", "m2"))
+
+    def supply_counts(self, clean: DataFrame, batch_id: int) -> DataFrame:
+        """The new counts of all types and sliding windows that the batch adds eligible listings to."""
+        log, key = BatchTable(f"{self.root}/supply"), ["typeLine", "window_start", "window_end"]
+        added = log.put(supply_counts(clean, self.rules), batch_id, "window_start")
+        before = log.before(clean.sparkSession, added.schema, batch_id, days_of(added, ts="window_start"))
+        known = before.join(added.select(*key), key, "left_semi")
+        return known.unionByName(added).groupBy(*key).agg(F.sum("supply").alias("supply"))
+
+
+def listing_job(stream: ListingStream, prices=None, listings=None, supply=None):
+    """foreachBatch writer: cleans a batch once and hands it to up to three branches.
+
+    ``prices`` gets the price statistics, ``listings`` the enriched listings and ``supply`` the supply
+    counts, each as (rows, batch id).
+    """
+    branches = [(prices, stream.price_stats), (listings, stream.enriched), (supply, stream.supply_counts)]
 
-def enriched_stream(clean: DataFrame, rules: MarketRules = DEFAULT_RULES, order: tuple[str, ...] = ("seq",),
-                    lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Eligible rows with the trailing supply count of their type over rows arrived no later."""
-    cols = [c for c in clean.columns if c != "extra"]
-    m = trailing_as_arrived(clean.select(*cols), "typeLine", None, list(order), lateness, rules)
-    return ls.with_message(m.withColumn("count", F.col("n")).drop("n", "mean", "m2"))
+    def write(df: DataFrame, batch_id: int) -> None:
+        checkpoint_root(df.sparkSession)
+        clean = stream.eligible(df, batch_id)
+        for output, step in branches:
+            if output is not None:
+                output(step(clean, batch_id), batch_id)
+    return write
 
 
-def supply_counts_stream(clean: DataFrame, rules: MarketRules = DEFAULT_RULES,
-                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Eligible listings per typeLine and sliding window, updated as listings arrive."""
-    w = F.window("ts", f"{rules.stats_window_hours} hours", f"{rules.stats_slide_hours} hours")
-    agg = clean.withWatermark("ts", lateness).groupBy("typeLine", w).agg(F.count(F.lit(1)).alias("supply"))
-    return agg.select("typeLine", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "supply")
+def clean_writer(stream: ListingStream, root: str):
+    """foreachBatch writer: appends the batch's eligible listings to a clean table."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        batch_folder_sink(root)(stream.eligible(df, batch_id), batch_id)
+    return write
 
 
 # -- keyed tables as logs -----------------------------------------------------------------------
@@ -144,17 +199,20 @@ def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> tuple[str
 
 
 def listing_table_state(spark: SparkSession, root: str, stored: DataFrame, schema: StructType,
-                        batch_id: int, order: list[str]) -> DataFrame:
+                        batch_id: int, order: list[str], ids: DataFrame | None = None) -> DataFrame:
     """The listing table as it stood before ``batch_id``, with order columns.
 
     Starts from the newest snapshot older than the batch (or the stored table)
     and overlays only the update logs written after it, so the work per batch
     is bounded by the table plus ``compact_every`` batch logs, not the whole log.
+    With ``ids``, only their rows are read into the merge.
     """
     snap = _snapshot_before(spark, root, batch_id)
     base, since = (spark.read.parquet(snap[0]), snap[1]) if snap else (stored, -1)
     updates = read_batches(spark, f"{root}/updates", schema)
     updates = updates.where((F.col("batch_id") > since) & (F.col("batch_id") < batch_id)).drop("batch_id")
+    if ids is not None:
+        base, updates = (rows.join(ids, "id", "left_semi") for rows in (base, updates))
     return _merged(base, updates, "id", LISTING_TABLE_COLUMNS, order)
 
 
@@ -173,9 +231,8 @@ def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         rows = tt.listing_rows(df)
-        latest = tt.latest_by_key(rows, "id", order).select(*LISTING_TABLE_COLUMNS, *order)
-        state = listing_table_state(spark, root, stored, latest.schema, batch_id, order)
-        touched = state.join(latest.select("id"), "id", "left_semi")
+        latest = tt.latest_by_key(rows, "id", order).select(*LISTING_TABLE_COLUMNS, *order).checkpoint()
+        touched = listing_table_state(spark, root, stored, latest.schema, batch_id, order, latest.select("id")).checkpoint()
         # A late row never replaces a newer one already in the table.
         newer = latest.alias("n").join(touched.select("id", F.struct(*order).alias("_o")).alias("b"), "id", "left") \
             .where(F.col("b._o").isNull() | F.col("b._o.ts").isNull()
@@ -187,6 +244,7 @@ def listing_log_writer(root: str, stored: DataFrame, order: list[str] = ["ts", "
         if on_changes is not None:
             on_changes(spark.read.parquet(f"{root}/changes/batch={batch_id:010d}"), batch_id)
         if batch_id % compact_every == compact_every - 1:
+            state = listing_table_state(spark, root, stored, latest.schema, batch_id, order)
             after = _merged(state, newer, "id", LISTING_TABLE_COLUMNS, order)
             after.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id:010d}")
     return write
@@ -201,8 +259,9 @@ def final_listing_table(spark: SparkSession, root: str, stored: DataFrame, order
 def price_log_writer(root: str, order: list[str] = ["ts", "seq"]):
     """foreachBatch writer for trailing statistics: the batch's rows and its latest row per name."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root}/stats/batch={batch_id:010d}")
-        latest = tt.latest_by_key(tt.price_rows(df), "id", order).select(*PRICE_TABLE_COLUMNS, *order)
+        path = f"{root}/stats/batch={batch_id:010d}"
+        df.write.mode("overwrite").parquet(path)
+        latest = tt.latest_by_key(tt.price_rows(df.sparkSession.read.parquet(path)), "id", order).select(*PRICE_TABLE_COLUMNS, *order)
         latest.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id:010d}")
     return write
 
@@ -257,11 +316,12 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
             .select("cursor", "_p.fetched_at", "_p.body", "fetch_count"))
 
 
-def topic_clean_stream(messages: DataFrame, rules: MarketRules = DEFAULT_RULES,
-                       lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Decoded topic messages, deduplicated in (ts, partition, offset) order, filtered, named and priced."""
-    rows = tp.decode(messages)
-    return clean_stream(rows, rules, order=("ts", "partition", "offset"), lateness=lateness)
+TOPIC_ORDER = ("ts", "partition", "offset")
 
 
-LISTING_STREAM_COLUMNS = LISTING_COLUMNS
+def from_topic(write, quarantine_root: str):
+    """foreachBatch writer over topic messages: decodes them for ``write`` and sets bad ones aside."""
+    def decoded(df: DataFrame, batch_id: int) -> None:
+        batch_folder_sink(quarantine_root)(tp.quarantine(df), batch_id)
+        write(tp.decode(df), batch_id)
+    return decoded

@@ -20,6 +20,8 @@ from stashflow.operators import tables as tt
 from stashflow.operators import windows as wn
 from stashflow.sources.tables import LISTING_COLUMNS, LISTING_TABLE_COLUMNS
 from stashflow.streaming import jobs as sj
+from stashflow.streaming.arrivals import trailing_as_arrived
+from stashflow.streaming.batches import BatchTable, days_of
 
 from tests.helpers import T0, listing, listings_df
 
@@ -58,31 +60,26 @@ def _legs(spark, rows_df, root: str, parts: int = 4):
         yield sj.read_stream(spark, landing, rows_df.schema, files_per_batch=1)
 
 
-def _clean_then(spark, rows_df, root: str, build=None, ck: str | None = None) -> str:
-    """Clean stream leg by leg; after each leg, ``build`` a downstream stream over the new clean
-    rows, read in one trigger so that it sees them in arrival order."""
-    out, ck_clean = f"{root}/clean", f"{root}/ck_clean"
+def _run(spark, rows_df, root: str, write) -> None:
+    """Runs a foreachBatch writer over the rows in arrival order, with a stop and a restart."""
     for src in _legs(spark, rows_df, root):
-        clean = sj.clean_stream(src)
-        sj.run_available(clean.writeStream.format("parquet").option("path", out), ck_clean)
-        if build is not None:
-            sj.run_available(build(sj.read_stream(spark, out, clean.schema, files_per_batch=None)), ck)
-    return out
+        sj.run_available(src.writeStream.foreachBatch(write), f"{root}/ck")
 
 
 def test_dedup_stream_keeps_the_batch_survivors(spark, scratch_dir):
     rows = listings_df(spark, _rows(300, 1))
-    out, ck = f"{scratch_dir}/dedup", f"{scratch_dir}/ck"
-    for src in _legs(spark, rows, scratch_dir):
-        sj.run_available(sj.dedup_stream(src).writeStream.format("parquet").option("path", out), ck)
-    got = sorted(r.seq for r in spark.read.parquet(out).select("seq").collect())
+    stream = sj.ListingStream(f"{scratch_dir}/stream")
+    _run(spark, rows, scratch_dir, stream.new_sightings)
+    got = sorted(r.seq for r in stream.sightings(spark, rows.schema).select("seq").collect())
     want = sorted(r.seq for r in dd.deduplicate(rows).select("seq").collect())
     assert got == want
 
 
 def test_clean_stream_matches_eligible_listings(spark, scratch_dir):
     rows = listings_df(spark, _rows(300, 2))
-    got = spark.read.parquet(_clean_then(spark, rows, scratch_dir))
+    out = f"{scratch_dir}/clean"
+    _run(spark, rows, scratch_dir, sj.clean_writer(sj.ListingStream(f"{scratch_dir}/stream"), out))
+    got = spark.read.parquet(out)
     want = ls.eligible(rows)
     cols = [*LISTING_COLUMNS, "cleanName", "price", "price_status"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
@@ -91,8 +88,7 @@ def test_clean_stream_matches_eligible_listings(spark, scratch_dir):
 def test_trailing_stats_stream_matches_batch(spark, scratch_dir):
     rows = listings_df(spark, _rows(400, 3))
     out = f"{scratch_dir}/prices"
-    _clean_then(spark, rows, scratch_dir, lambda src: sj.stats_stream(src).writeStream.outputMode("append")
-                .foreachBatch(sj.price_log_writer(out)), f"{scratch_dir}/ck_stats")
+    _run(spark, rows, scratch_dir, sj.listing_job(sj.ListingStream(f"{scratch_dir}/stream"), prices=sj.price_log_writer(out)))
     got = {r.seq: r for r in spark.read.parquet(f"{out}/stats").collect()}
     want = {r.seq: r for r in ls.trailing_price_stats(ls.priced_listings(rows)).collect()}
     assert set(got) == set(want) and len(want) > 50
@@ -105,15 +101,13 @@ def test_trailing_stats_stream_matches_batch(spark, scratch_dir):
 
 def test_supply_counts_stream_matches_batch(spark, scratch_dir):
     rows = listings_df(spark, _rows(300, 4))
-    out, ck = f"{scratch_dir}/supply", f"{scratch_dir}/ck_supply"
-    _clean_then(spark, rows, scratch_dir, lambda src: sj.supply_counts_stream(src).writeStream
-                .outputMode("update").foreachBatch(sj.batch_folder_sink(out)), ck)
+    out = f"{scratch_dir}/supply"
+    _run(spark, rows, scratch_dir, sj.listing_job(sj.ListingStream(f"{scratch_dir}/stream"), supply=sj.batch_folder_sink(out)))
     schema = spark.read.parquet(out).drop("batch").schema
     got = sj.latest_counts(spark, out, schema, ["typeLine", "window_start"])
     want = wn.supply_counts(ls.eligible(rows))
     cols = ["typeLine", "window_start", "window_end", "supply"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
-    assert os.path.isdir(ck)
 
 
 @pytest.mark.parametrize("compact_every", [1, 16])
@@ -127,11 +121,59 @@ def test_listing_table_stream_matches_batch_upsert(spark, scratch_dir, compact_e
         "league string, price double, stashName string, privateMessage string")
     out = f"{scratch_dir}/table"
     sink = sj.listing_log_writer(out, stored, compact_every=compact_every)
-    _clean_then(spark, rows, scratch_dir, lambda src: sj.enriched_stream(src).writeStream.outputMode("append")
-                .foreachBatch(sink), f"{scratch_dir}/ck_table")
+    _run(spark, rows, scratch_dir, sj.listing_job(sj.ListingStream(f"{scratch_dir}/stream"), listings=sink))
     got = sj.final_listing_table(spark, out, stored)
     updates = tt.listing_updates(tt.listing_rows(ls.enrich(ls.eligible(rows))), ["ts", "seq"])
     want = tt.upsert(stored, updates, "id", LISTING_TABLE_COLUMNS)
     assert sorted(map(tuple, got.select(*LISTING_TABLE_COLUMNS).collect())) == \
         sorted(map(tuple, want.select(*LISTING_TABLE_COLUMNS).collect()))
     assert os.path.isdir(f"{out}/snapshots") == (compact_every == 1)
+
+
+def _stored_before(table: BatchTable, spark, schema, batch_id: int) -> list:
+    return sorted(map(tuple, table.before(spark, schema, batch_id).collect()), key=lambda r: r[1])
+
+
+def test_very_late_rows_count_and_repeated_batches_change_nothing(spark, scratch_dir):
+    late = dt.timedelta(days=5)
+    batches = [[listing(1, T0 + late), listing(2, T0 + late, item="i2")],
+               [listing(3, T0, item="i3"), listing(4, T0, item="i3"), listing(5, T0 + late)],
+               [listing(6, T0, item="i3"), listing(7, T0 + dt.timedelta(minutes=7), item="i3")]]
+    stream = sj.ListingStream(f"{scratch_dir}/stream")
+    out = f"{scratch_dir}/prices"
+    write = sj.listing_job(stream, prices=sj.price_log_writer(out))
+    for batch_id, rows in enumerate(batches):
+        write(listings_df(spark, rows), batch_id)
+        write(listings_df(spark, rows), batch_id)  # as after a failure
+    got = {r.seq: r.n for r in spark.read.parquet(f"{out}/stats").collect()}
+    assert got == {1: 1, 2: 2, 3: 1, 7: 2}
+
+
+def test_batch_tables_merge_and_read_only_earlier_batches(spark, scratch_dir):
+    table, ddl = BatchTable(f"{scratch_dir}/t", merge_every=2), "ts timestamp, n int"
+    days = [T0, T0 + dt.timedelta(days=1)]
+    for batch_id in range(5):
+        table.put(spark.createDataFrame([(days[batch_id % 2], batch_id)], ddl), batch_id)
+    table.put(spark.createDataFrame([], ddl), 5)
+    schema = spark.createDataFrame([], ddl).schema
+    for batch_id in range(7):
+        assert [n for _, n in _stored_before(table, spark, schema, batch_id)] == list(range(min(batch_id, 5)))
+    assert [r.n for r in table.before(spark, schema, days=days_of(spark.createDataFrame([(T0, 0)], ddl))).orderBy("n").collect()] == [0, 2, 4]
+
+
+def test_a_common_name_is_spread_over_parts(spark, scratch_dir):
+    """Rows in no order of time, cut into parts of 40 rows, against a scan of all earlier rows."""
+    rnd, hour = random.Random(8), dt.timedelta(hours=1)
+    rows = [(i, T0 + dt.timedelta(seconds=rnd.randrange(0, 12 * 3600, 3)), "hot" if rnd.random() < 0.8 else None, rnd.choice([1.0, 2.5, 90.0]))
+            for i in range(400)]
+    ddl, totals, got = "seq long, ts timestamp, name string, price double", BatchTable(f"{scratch_dir}/totals"), {}
+    for batch_id, (a, b) in enumerate([(0, 150), (150, 400)]):
+        new, old = spark.createDataFrame(rows[a:b], ddl), spark.createDataFrame(rows[:a], ddl)
+        found = trailing_as_arrived(new, old, totals, batch_id, "name", "price", ["seq"], part_rows=40)
+        got |= {r.seq: (r.n, r.mean, r.m2) for r in found.collect()}
+    for seq, ts, name, _ in rows:
+        start = ts.replace(minute=0, second=0) - 5 * hour
+        p = [x[3] for x in rows[:seq + 1] if x[2] == name and start <= x[1] <= ts]
+        mean = sum(p) / len(p)
+        assert got[seq][0] == len(p), seq
+        assert math.isclose(got[seq][1], mean, rel_tol=1e-9) and math.isclose(got[seq][2], sum((x - mean) ** 2 for x in p), rel_tol=1e-9, abs_tol=1e-6)
