@@ -44,16 +44,11 @@ class MarketRules:
     stored_threshold_deviations: float = 2.0
     tie_tolerance: float = 1e-9
     min_samples: int = 1
-    # Sub-hour pane used by trailing statistics to split hot (name, hour) groups.
-    pane_seconds: int = 300
-    # Sub-pane tick: the running value over rows is computed per (key, tick), so
-    # a burst of one name inside one pane is still spread over many tasks.
+    # Tick of trailing statistics: the running value over rows is computed per (key, tick),
+    # so a burst of one name is spread over many tasks.
     tick_seconds: int = 5
     # Alert feed length per client.
     feed_length: int = 9
-    # Subscription sets (or, failing that, sets of distinct names) up to this many
-    # rows are broadcast to the regex name match.
-    broadcast_subscriptions_max: int = 100_000
     identity: tuple = field(default=("accountName", "id", "note"))
 
     @property

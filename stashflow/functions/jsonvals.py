@@ -8,7 +8,7 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -16,6 +16,11 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _END = "end of document"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Lets Spark read objects that name a key twice, which JSON allows; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column) -> Column:
     """The document in ``text``; null unless the text is one JSON document and nothing else.
 
@@ -35,6 +40,7 @@ def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
     document again. Producing the document from a one-element generator keeps
     it a single evaluation: filters on a generator's output stay above it.
     """
+    allow_repeated_keys(df.sparkSession)
     return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(out))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stashflow.config import DEFAULT_RULES, MarketRules
-from stashflow.functions.patterns import pattern_is_valid, pattern_matches
+from stashflow.functions.patterns import pattern_is_valid, pattern_matches, pieces_of, required_piece
 from stashflow.operators.filters import in_band, is_deal
 
 DEAL_COLUMNS = ["seq", "ts", "cleanName", "price", "n", "avgPrice", "STD"]
@@ -25,36 +25,31 @@ def validate_subscriptions(subs: DataFrame) -> DataFrame:
     return subs.withColumn("valid", pattern_is_valid("pattern"))
 
 
-def _bounded(df: DataFrame, bound: int) -> bool:
-    """Whether ``df`` has at most ``bound`` rows, reading no more than bound + 1 of them."""
-    return df.limit(bound + 1).count() <= bound
-
-
 def match_names(subs: DataFrame, names: DataFrame, rules: MarketRules = DEFAULT_RULES,
                 name_col: str = "cleanName") -> DataFrame:
     """Pairs of valid subscription and distinct name its pattern finds, ignoring case.
 
-    Patterns are tested against the distinct names only (a vocabulary, far
-    smaller than the listings); results are equi-joined back to listings by
-    name afterwards. A regex condition has no join key, so one side is
-    broadcast: the subscriptions when their count is within the configured
-    bound, else the distinct names when they are. Only when both exceed it
-    does Spark fall back to a partitioned nested loop on the condition.
+    Patterns are tested against the distinct names only (a vocabulary, far smaller than the
+    listings). Names are indexed by their three-letter pieces: a pattern that requires a piece
+    is tested on the names that hold it, by an equi-join. Only patterns without one (``.*``,
+    alternatives) meet every name.
     """
-    valid = validate_subscriptions(subs).where("valid").drop("valid")
+    valid = validate_subscriptions(subs).where("valid").drop("valid").withColumn("_piece", required_piece("pattern"))
     distinct = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
-    bound = rules.broadcast_subscriptions_max
-    if _bounded(valid, bound):
-        valid = F.broadcast(valid)
-    elif _bounded(distinct, bound):
-        distinct = F.broadcast(distinct)
-    return distinct.join(valid, pattern_matches(F.col(name_col), F.col("pattern")), "inner")
+    found = pattern_matches(F.col(name_col), F.col("pattern"))
+    indexed = distinct.select(name_col, F.explode(pieces_of(name_col)).alias("_piece"))
+    some = indexed.join(valid.where("_piece is not null"), "_piece").where(found)
+    every = distinct.join(valid.where("_piece is null"), found)
+    return some.select(*every.columns).unionByName(every).drop("_piece")
 
 
 def subscription_alerts(subs: DataFrame, deal_rows: DataFrame, rules: MarketRules = DEFAULT_RULES,
-                        name_col: str = "cleanName") -> DataFrame:
-    """Each deal delivered to every valid subscription whose pattern matches its name."""
-    pairs = match_names(subs, deal_rows, rules, name_col)
+                        name_col: str = "cleanName", names: DataFrame | None = None) -> DataFrame:
+    """Each deal delivered to every valid subscription whose pattern matches its name.
+
+    ``names`` may hold the names of all deals and more; without it, deals are evaluated once for their names.
+    """
+    pairs = match_names(subs, deal_rows if names is None else names, rules, name_col)
     return deal_rows.join(pairs, name_col, "inner")
 
 

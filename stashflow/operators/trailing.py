@@ -6,21 +6,17 @@ the window starting at s covers the rows of its key with ts >= s and
 (ts, seq) <= its own. The *trailing* value is the running value in the oldest
 window, the one the stored tables keep.
 
-Instead of copying each row into all its windows before a shuffle, rows are cut
-into slides (hours), panes (``rules.pane_seconds``) and ticks
-(``rules.tick_seconds``):
-
-1. per (key, tick), (key, pane) and (key, slide) totals, aggregated partially
-   before the shuffle;
-2. per tick the moments of the earlier ticks of its pane, per pane those of the
-   earlier panes of its slide, per slide the list of the previous slides the
-   windows reach (at most back of them);
-3. per row the running value inside its own tick;
-4. one equi-join of rows to the per-tick prefixes on (key, tick), which keeps
-   the rows' partitioning, then a merge of moments per window.
-
-A hot key is thus spread over its ticks, and no window partition over rows
-holds more than one tick of one key.
+Instead of copying each row into all its windows before a shuffle, rows are summed into
+ticks (``rules.tick_seconds``), and everything else is built from the ticks:
+
+1. totals per (key, tick), aggregated partially before the shuffle;
+2. one shuffle of the ticks by key: each tick gets the moments of the earlier ticks of its
+   slide (hour), and each slide those of the previous slides the windows reach;
+3. per row the running value inside its own tick, and one equi-join on (key, tick), which
+   keeps the rows' partitioning.
+
+A hot key is thus spread over its ticks: no window over rows holds more than one
+tick of one key, and what a key brings together grows with the time span, not with its rows.
 """
 
 from __future__ import annotations
@@ -34,101 +30,78 @@ from stashflow.operators.timebuckets import bucket, bucket_start
 HOUR = 3600
 
 
-def _panes(rules: MarketRules) -> tuple[int, int, int]:
+def _slides(rules: MarketRules) -> tuple[int, int]:
+    """Length of a slide in seconds, and the number of whole slides before a row's own that its windows reach."""
     slide = rules.stats_slide_hours * HOUR
-    if slide % rules.pane_seconds:
-        raise ValueError("pane_seconds must divide the window slide")
-    per_slide = slide // rules.pane_seconds
-    back = rules.trailing_hours_back
-    return slide, per_slide, back
+    if slide % rules.tick_seconds:
+        raise ValueError("tick_seconds must divide the window slide")
+    return slide, rules.trailing_hours_back
 
 
 def _moment_aggs(value: str | None) -> list[Column]:
+    """Number, mean and sum of squared deviations."""
     if value is None:
-        return [F.count(F.lit(1)).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2")]
+        return [F.count(F.lit(1)), F.lit(0.0), F.lit(0.0)]
     v = F.col(value)
-    return [F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2")]
+    return [F.count(v), F.avg(v), F.var_pop(v) * F.count(v)]
+
+
+def _earlier_ticks(ticks: Column) -> Column:
+    """``done``: each tick of a sorted array with the moments of those before it; ``run``: the moments of all."""
+    none = moments_struct(F.lit(0), F.lit(0.0), F.lit(0.0))
+    start = F.struct(F.array().cast("array<struct<tick:bigint,m:struct<n:bigint,mean:double,m2:double>>>").alias("done"), none.alias("run"))
+    return F.aggregate(ticks, start, lambda a, x: F.struct(
+        F.concat(a["done"], F.array(F.struct(x["tick"].alias("tick"), a["run"].alias("m")))).alias("done"),
+        merge_two(a["run"], x).alias("run")))
 
 
 def _window_moments(df: DataFrame, key: str, value: str | None, rules: MarketRules,
-                    order: tuple[str, ...], starts: int) -> DataFrame:
-    """Rows with ``_slide`` (window slide index), ``_own`` (running moments inside the
-    row's tick) and ``_pre``: for k = 0 .. starts - 1, moments of the key's earlier rows
-    from the window starting k slides before the row's own slide up to the row's tick.
-
-    ``_pre[k]`` merges the earlier ticks of the row's pane, the earlier panes of
-    its slide and the totals of the k previous whole slides, so each merge reads
-    at most (ticks per pane - 1) + (panes per slide - 1) + back partial
-    aggregates, and the only window over rows is per (key, tick).
+                    order: tuple[str, ...], reach: list[int]) -> DataFrame:
+    """Rows with ``_slide`` (slide index), ``_own`` (running moments inside the row's tick) and
+    ``_pre``: for each k of ``reach``, moments of the key's rows in earlier ticks from k slides before the
+    row's own slide on.
     """
-    slide, per_slide, back = _panes(rules)
-    if rules.pane_seconds % rules.tick_seconds:
-        raise ValueError("tick_seconds must divide pane_seconds")
-    per_pane = rules.pane_seconds // rules.tick_seconds
-    rows = (df.withColumn("_tick", bucket("ts", rules.tick_seconds))
-              .withColumn("_pane", bucket("ts", rules.pane_seconds))
-              .withColumn("_slide", bucket("ts", slide)))
+    slide, back = _slides(rules)
     run = (Window.partitionBy(key, "_tick").orderBy(*order)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if value is None:
-        own = moments_struct(F.count(F.lit(1)).over(run), F.lit(0.0), F.lit(0.0))
-    else:
-        v = F.col(value)
-        own = moments_struct(F.count(v).over(run), F.avg(v).over(run),
-                             F.var_pop(v).over(run) * F.count(v).over(run))
-    rows = rows.withColumn("_own", own)
-    narrow = df.select(key, "ts", *([value] if value else []))
-    ticks = (narrow.groupBy(key, bucket("ts", rules.tick_seconds).alias("_tick")).agg(*_moment_aggs(value))
-             .withColumn("_pane", F.floor(F.col("_tick") / F.lit(per_pane)).cast("bigint")))
-    earlier_in_pane = Window.partitionBy(key, "_pane").orderBy("_tick").rowsBetween(Window.unboundedPreceding, -1)
-    ticks = ticks.select(key, "_tick", "_pane", merge_moments(
-        F.collect_list(F.struct("n", "mean", "m2")).over(earlier_in_pane)).alias("_in_pane"))
-    panes = (narrow.groupBy(key, bucket("ts", rules.pane_seconds).alias("_pane")).agg(*_moment_aggs(value))
-             .withColumn("_slide", F.floor(F.col("_pane") / F.lit(per_slide)).cast("bigint")))
-    slides = narrow.groupBy(key, bucket("ts", slide).alias("_slide")).agg(*_moment_aggs(value))
-    earlier_in_slide = Window.partitionBy(key, "_slide").orderBy("_pane").rowsBetween(Window.unboundedPreceding, -1)
-    panes = panes.select(key, "_pane", "_slide",
-                         F.collect_list(F.struct("n", "mean", "m2")).over(earlier_in_slide).alias("_inside"))
+    v = F.col(value) if value else None
+    own = (moments_struct(F.count(F.lit(1)).over(run), F.lit(0.0), F.lit(0.0)) if v is None else
+           moments_struct(F.count(v).over(run), F.avg(v).over(run), F.var_pop(v).over(run) * F.count(v).over(run)))
+    rows = df.withColumn("_tick", bucket("ts", rules.tick_seconds)).withColumn("_own", own)
+
+    aggs = [c.alias(n) for c, n in zip(_moment_aggs(value), ("n", "mean", "m2"))]
+    ticks = df.groupBy(key, bucket("ts", rules.tick_seconds).alias("tick")).agg(*aggs).repartition(key)
+    slides = (ticks.groupBy(key, F.floor(F.col("tick") * rules.tick_seconds / slide).cast("bigint").alias("_slide"))
+              .agg(F.sort_array(F.collect_list(F.struct("tick", "n", "mean", "m2"))).alias("_t")))
+    slides = slides.select(key, "_slide", _earlier_ticks(F.col("_t")).alias("_t"))
     previous = Window.partitionBy(key).orderBy("_slide").rangeBetween(-back, -1)
-    slides = slides.select(key, "_slide",
-                           F.collect_list(F.struct("_slide", "n", "mean", "m2")).over(previous).alias("_before"))
-    panes = panes.join(slides, [key, "_slide"], "left")
-    panes = panes.select(key, "_pane", "_slide", merge_moments(F.col("_inside")).alias("_in"),
-                         F.coalesce("_before", F.array().cast(slides.schema["_before"].dataType)).alias("_before"))
-
-    def from_slide(k: int):
-        first = F.col("_slide") - k
-        return lambda x: x["_slide"] >= first
-
-    def merged(k: int) -> Column:
-        """Earlier rows from the window starting k whole slides before the row's own."""
-        if k == 0:
-            return F.col("_in")
-        return F.aggregate(F.filter(F.col("_before"), from_slide(k)), F.col("_in"), merge_two)
-
-    # _pre[i] is the window starting (back - i) slides before the row's own slide.
-    pre = [merged(back - i) for i in range(starts)]
-    panes = panes.select(key, "_pane", F.array(*pre).alias("_pre"))
-    ticks = ticks.join(panes, [key, "_pane"], "inner").select(
-        key, "_tick", F.transform("_pre", lambda m: merge_two(m, F.col("_in_pane"))).alias("_pre"))
-    return rows.join(ticks, [key, "_tick"], "inner")
+    slides = slides.withColumn("_before", F.collect_list(F.struct("_slide", "_t.run")).over(previous))
+
+    def since(k: int) -> Column:
+        """Moments of the k slides before the row's own."""
+        return merge_moments(F.transform(F.filter("_before", lambda x: x["_slide"] >= F.col("_slide") - k), lambda x: x["run"]))
+
+    slides = slides.select(key, "_slide", "_t.done", F.array(*[since(k) for k in reach]).alias("_before"))
+    prefixes = slides.select(key, "_slide", "_before", F.explode("done").alias("_d")).select(
+        key, "_slide", F.col("_d.tick").alias("_tick"), F.transform("_before", lambda m: merge_two(m, F.col("_d.m"))).alias("_pre"))
+    return rows.join(prefixes, [key, "_tick"], "inner")
 
 
 def trailing_moments(df: DataFrame, key: str, value: str | None = None,
                      rules: MarketRules = DEFAULT_RULES, order: tuple[str, ...] = ("ts", "seq"),
                      out: str = "_m") -> DataFrame:
     """Adds struct ``out`` (n, mean, m2) of the trailing (oldest) window of each row."""
-    j = _window_moments(df, key, value, rules, order, starts=1)
+    j = _window_moments(df, key, value, rules, order, [rules.trailing_hours_back])
     merged = merge_two(F.col("_pre")[0], F.col("_own"))
-    return j.withColumn(out, merged).drop("_tick", "_pane", "_slide", "_own", "_pre")
+    return j.withColumn(out, merged).drop("_tick", "_slide", "_own", "_pre")
 
 
 def running_moments(df: DataFrame, key: str, value: str | None = None,
                     rules: MarketRules = DEFAULT_RULES, order: tuple[str, ...] = ("ts", "seq"),
                     out: str = "_m") -> DataFrame:
     """One row per input row and window containing it: ``window_start`` and moments ``out``."""
-    slide, per_slide, back = _panes(rules)
-    j = _window_moments(df, key, value, rules, order, starts=back + 1)
+    slide, back = _slides(rules)
+    j = _window_moments(df, key, value, rules, order, list(range(back, -1, -1)))
     j = j.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(back))))
     start = F.col("_slide") - F.lit(back) + F.col("_k")
     return j.select(*df.columns, bucket_start(start, slide).alias("window_start"),

@@ -11,6 +11,7 @@ from stashflow.operators import tables as tt
 from stashflow.operators.filters import in_band, is_deal
 from stashflow.plans import boards as bd
 from stashflow.plans import market as mk
+from stashflow.session import checkpoint_root
 from stashflow.sources import tables as tb
 from stashflow.sources.tables import LISTING_TABLE_COLUMNS
 
@@ -29,8 +30,9 @@ def subscription_match(spark: SparkSession, data_dir: str, rules: MarketRules =
 
 
 def _alerts(spark, data_dir, rules) -> DataFrame:
-    deal_rows = mk.deals(spark, data_dir, rules)
-    return al.subscription_alerts(tb.subscriptions(spark, data_dir), deal_rows, rules)
+    # All names on the market take a scan of two columns; the names of deals would take finding the deals twice.
+    names = mk.clean_item_names(spark, data_dir)
+    return al.subscription_alerts(tb.subscriptions(spark, data_dir), mk.deals(spark, data_dir, rules), rules, names=names)
 
 
 def subscription_alerts(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
@@ -39,9 +41,15 @@ def subscription_alerts(spark: SparkSession, data_dir: str, rules: MarketRules =
 
 
 def alert_records(spark: SparkSession, data_dir: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    """Alerts as sent: the client id and the listing-table record of the listing as JSON."""
-    alerts = _alerts(spark, data_dir, rules).select("request_id", "client_id", "seq")
-    rows = mk.listing_table_rows(spark, data_dir, rules).join(alerts.select("seq").distinct(), "seq", "left_semi")
+    """Alerts as sent: the client id and the listing-table record of the listing as JSON.
+
+    Alerts are found once, and supply is counted only for the item types among them.
+    """
+    checkpoint_root(spark)
+    alerts = _alerts(spark, data_dir, rules).select("request_id", "client_id", "seq").checkpoint()
+    eligible = ls.eligible(tb.listings(spark, data_dir).drop("extra"), rules)
+    types = eligible.join(alerts, "seq", "left_semi").select("typeLine").distinct()
+    rows = tt.listing_rows(ls.enrich(eligible.join(types, "typeLine", "left_semi"), rules))
     record = F.to_json(F.struct(*LISTING_TABLE_COLUMNS), {"ignoreNullFields": "false"})
     return (alerts.join(rows.select("seq", record.alias("value")), "seq", "inner")
             .select("request_id", "seq", F.col("client_id").alias("id"), "value"))
