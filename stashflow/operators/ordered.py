@@ -55,3 +55,30 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     j = rows.join(maxima.select("_blk", "_before"), "_blk", "inner")
     best = F.greatest(F.col("_in_max"), F.col("_before"))
     return j.withColumn(out, best).drop("_blk", "_in_max", "_before")
+
+
+def totals_between(asks: DataFrame, facts: DataFrame, keys: list[str], ask: str, seconds: int, sums: list[str],
+                   bucket_seconds: int = 300) -> DataFrame:
+    """``ask`` and, for each of ``sums``, the total over facts of the same keys later than the ask's ``ts`` by at most ``seconds``.
+
+    A total between two times is the running total at the later one less that at the earlier,
+    so every ask adds two rows to those of the facts, and no pairs are formed. Running
+    totals have two levels: inside a time bucket, and over one row a bucket. Sums should be
+    exact numbers, as long runs of others lose digits when subtracted.
+    """
+    none = [F.lit(0).cast(facts.schema[c].dataType).alias(c) for c in sums]
+    until = F.timestamp_micros(F.unix_micros("ts") + seconds * 1_000_000)
+    ends = [asks.select(*keys, at.alias("ts"), F.col(ask).alias("_ask"), F.lit(sign).alias("_sign"), *none)
+            for at, sign in ((F.col("ts"), -1), (until, 1))]
+    no_ask = [F.lit(None).cast(asks.schema[ask].dataType).alias("_ask"), F.lit(0).alias("_sign")]
+    rows = facts.select(*keys, "ts", *no_ask, *sums).unionByName(ends[0]).unionByName(ends[1]).withColumn("_b", bucket("ts", bucket_seconds))
+
+    inner = Window.partitionBy(*keys, "_b").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = rows.groupBy(*keys, "_b").agg(*[F.sum(c).alias(c) for c in sums])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*keys, "_b", *[F.sum(c).over(before).alias(c) for c in sums]).alias("b")
+    running = rows.withColumns({c: F.sum(c).over(inner) for c in sums}).where("_sign <> 0").alias("r")
+    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"b.{k}")) for k in [*keys, "_b"]]
+    at_ends = running.join(blocks, cond).select(
+        F.col("r._ask").alias(ask), "r._sign", *[(F.col(f"r.{c}") + F.coalesce(f"b.{c}", F.lit(0).cast(facts.schema[c].dataType))).alias(c) for c in sums])
+    return at_ends.groupBy(ask).agg(*[F.sum(F.col(c) * F.col("_sign")).alias(c) for c in sums])

@@ -22,7 +22,8 @@ from stashflow.operators import alerts as al
 from stashflow.operators import listings as ls
 from stashflow.operators import tables as tt
 from stashflow.operators.filters import currency_filter, league_filter, priced
-from stashflow.operators.timebuckets import bucket
+from stashflow.operators.ordered import running_max_before
+from stashflow.operators.timebuckets import bucket, truncate
 from stashflow.operators.trailing import stats_columns
 from stashflow.operators.windows import supply_counts
 from stashflow.plans import subscribers as sb
@@ -113,9 +114,9 @@ class ListingStream:
         stored = StructType([f for f in clean.schema.fields if f.name not in ("cleanName", "price", "price_status")])
         return self._named(self._passed.before(clean.sparkSession, stored, batch_id, days_of(clean)))
 
-    def price_stats(self, clean: DataFrame, batch_id: int) -> DataFrame:
-        """Each priced row with its name's trailing statistics as known when it arrived."""
-        keep = list(dict.fromkeys([*self.order, "cleanName", "ts", "price"]))
+    def price_stats(self, clean: DataFrame, batch_id: int, also: tuple[str, ...] = ()) -> DataFrame:
+        """Each priced row with its name's trailing statistics as known when it arrived, and the columns ``also``."""
+        keep = list(dict.fromkeys([*self.order, "cleanName", "ts", "price", *also]))
         m = trailing_as_arrived(priced(clean).select(*keep), priced(self._earlier(clean, batch_id)), BatchTable(f"{self.root}/price_totals"),
                                 batch_id, "cleanName", "price", list(self.order), self.rules)
         m = m.withColumn("_m", F.struct("n", "mean", "m2"))
@@ -154,6 +155,49 @@ def listing_job(stream: ListingStream, prices=None, listings=None, supply=None):
     return write
 
 
+def price_history_job(stream: ListingStream, root: str):
+    """foreachBatch writer: publishes each hour's prices per name once, when a listing shows that the hour is over.
+
+    A priced listing is late if an earlier arrival had closed its hour; it goes to a table of its own.
+    ``root/published/batch=N`` holds the hours that batch N closed.
+    """
+    hour = stream.rules.stats_slide_hours * 3600
+    clock, kept, late = (BatchTable(f"{root}/{k}") for k in ("clock", "kept", "late"))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        checkpoint_root(df.sparkSession)
+        spark, arrival = df.sparkSession, stream.order[0]
+        tick = clock.before(spark, StructType.fromDDL("ts timestamp"), batch_id).agg(F.max("ts")).first()[0]
+        now = df.agg(F.max("ts").alias("ts")).where("ts is not null")
+        latest = clock.put(now, batch_id).unionByName(spark.createDataFrame([(tick,)], now.schema)).agg(F.max("ts")).first()[0]
+        if latest is None:
+            return
+        seen = running_max_before(df.select(arrival, "ts"), arrival, "ts", "_seen").select(arrival, F.greatest("_seen", F.lit(tick)).alias("_seen"))
+        rows = priced(stream.eligible(df, batch_id)).select(arrival, "ts", "cleanName", "price").join(seen, arrival)
+        rows = rows.withColumn("_hour", bucket("ts", hour)).withColumn("_late", F.coalesce(bucket("_seen", hour) > F.col("_hour"), F.lit(False))).checkpoint()
+        late.put(rows.where("_late").select(arrival, "ts", "cleanName", "price"), batch_id)
+        sums = rows.where("not _late").groupBy("cleanName", truncate("ts", hour).alias("hour")).agg(
+            F.count("*").alias("n"), F.min("price").alias("low"), F.max("price").alias("high"), F.sum("price").alias("total"))
+        added = kept.put(sums, batch_id, "hour")
+        opened = F.lit(True) if tick is None else bucket("hour", hour) >= bucket(F.lit(tick), hour)
+        closing = kept.before(spark, added.schema, batch_id).unionByName(added).where(opened & (bucket("hour", hour) < bucket(F.lit(latest), hour)))
+        batch_folder_sink(f"{root}/published")(closing.groupBy("cleanName", "hour").agg(
+            F.sum("n").alias("n"), F.min("low").alias("min_price"), F.max("high").alias("max_price"),
+            (F.sum("total") / F.sum("n")).alias("avg_price")), batch_id)
+    return write
+
+
+def price_history(spark: SparkSession, root: str, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
+    """The published hours with the number of listings that came too late for each; hours with late ones only have no prices."""
+    hour = rules.stats_slide_hours * 3600
+    published = read_batches(spark, f"{root}/published", StructType.fromDDL(
+        "cleanName string, hour timestamp, n bigint, min_price double, max_price double, avg_price double")).drop("batch_id")
+    late = BatchTable(f"{root}/late").before(spark, StructType.fromDDL("ts timestamp, cleanName string"))
+    late = late.groupBy("cleanName", truncate("ts", hour).alias("hour")).agg(F.count("*").alias("late"))
+    both = published.join(late, ["cleanName", "hour"], "full")
+    return both.withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n", "late")})
+
+
 def clean_writer(stream: ListingStream, root: str):
     """foreachBatch writer: appends the batch's eligible listings to a clean table."""
     def write(df: DataFrame, batch_id: int) -> None:
@@ -278,13 +322,42 @@ def change_alert_writer(root: str, subs: DataFrame, price_table: DataFrame, rule
 def alert_writer(root: str, subs: DataFrame, rules: MarketRules = DEFAULT_RULES):
     """foreachBatch writer: the batch's deals delivered to matching valid subscriptions."""
     def write(df: DataFrame, batch_id: int) -> None:
-        deals = al.deals(df, rules)
-        alerts = al.subscription_alerts(subs, deals, rules)
+        alerts = al.subscription_alerts(subs, al.deals(df, rules).checkpoint(), rules)
         alerts.select("request_id", "client_id", "seq", "ts", "cleanName", "price", "avgPrice", "STD") \
               .write.mode("overwrite").parquet(f"{root}/batch={batch_id:010d}")
     return write
 
 
+#: What a deal needs for its purchase message and picture.
+SHOWN = ("typeLine", "accountName", "note", "league", "stashName", "x", "y", "icon")
+
+
+def alert_feed_job(stream: ListingStream, root: str, subs: DataFrame):
+    """foreachBatch writer: each client's newest alerts, as the alert page shows them.
+
+    ``root/batch=N`` is the whole feed after batch N: the feed before it and the batch's alerts, cut to the
+    newest ``feed_length`` a client.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark, rules = df.sparkSession, stream.rules
+        checkpoint_root(spark)
+        clean = stream.eligible(df, batch_id)
+        deals = al.deals(stream.price_stats(clean, batch_id, SHOWN), rules)
+        alerts = ls.with_message(al.subscription_alerts(subs, deals, rules, names=clean))
+        alerts = alerts.select("client_id", "request_id", "seq", "ts", "privateMessage", "icon")
+        before = f"{root}/batch={batch_id - 1:010d}"
+        if exists(spark, before):
+            alerts = alerts.unionByName(spark.read.parquet(before).drop("rank"))
+        batch_folder_sink(root)(al.recent_feed(alerts, rules.feed_length), batch_id)
+    return write
+
+
+def alert_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The feed after the newest batch."""
+    newest = versions_like(spark, root, "batch=")[-1]
+    return spark.read.parquet(f"{root}/{newest}").withColumn("rank", F.col("rank").cast("int"))
+
+
 # -- pages and topic ----------------------------------------------------------------------------
 
 def page_messages_stream(pages: DataFrame) -> DataFrame:
