@@ -9,7 +9,7 @@ prefix gives a running maximum in arrival order without a global window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stashflow.operators.timebuckets import bucket
 
@@ -66,7 +66,11 @@ def totals_between(asks: DataFrame, facts: DataFrame, keys: list[str], ask: str,
     totals have two levels: inside a time bucket, and over one row a bucket. Sums should be
     exact numbers, as long runs of others lose digits when subtracted.
     """
-    none = [F.lit(0).cast(facts.schema[c].dataType).alias(c) for c in sums]
+    def typed(c: str, column) -> Column:
+        """A sum in the column's own type; adding decimals would widen it and cut digits."""
+        return column.cast(facts.schema[c].dataType)
+
+    none = [typed(c, F.lit(0)).alias(c) for c in sums]
     until = F.timestamp_micros(F.unix_micros("ts") + seconds * 1_000_000)
     ends = [asks.select(*keys, at.alias("ts"), F.col(ask).alias("_ask"), F.lit(sign).alias("_sign"), *none)
             for at, sign in ((F.col("ts"), -1), (until, 1))]
@@ -79,6 +83,6 @@ def totals_between(asks: DataFrame, facts: DataFrame, keys: list[str], ask: str,
     blocks = blocks.select(*keys, "_b", *[F.sum(c).over(before).alias(c) for c in sums]).alias("b")
     running = rows.withColumns({c: F.sum(c).over(inner) for c in sums}).where("_sign <> 0").alias("r")
     cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"b.{k}")) for k in [*keys, "_b"]]
-    at_ends = running.join(blocks, cond).select(
-        F.col("r._ask").alias(ask), "r._sign", *[(F.col(f"r.{c}") + F.coalesce(f"b.{c}", F.lit(0).cast(facts.schema[c].dataType))).alias(c) for c in sums])
-    return at_ends.groupBy(ask).agg(*[F.sum(F.col(c) * F.col("_sign")).alias(c) for c in sums])
+    at_ends = running.join(blocks, cond).select(F.col("r._ask").alias(ask), "r._sign", *[
+        typed(c, typed(c, F.col(f"r.{c}")) + F.coalesce(typed(c, F.col(f"b.{c}")), typed(c, F.lit(0)))).alias(c) for c in sums])
+    return at_ends.groupBy(ask).agg(*[typed(c, F.sum(F.when(F.col("_sign") > 0, F.col(c)).otherwise(-F.col(c)))).alias(c) for c in sums])

@@ -14,14 +14,14 @@ from stashflow.session import checkpoint_root
 from stashflow.sources import tables as tb
 
 #: Prices below this are summed as exact decimals.
-_EXACT_BELOW = 1e15
+_EXACT_BELOW = 1e12
 
 
 def _amounts(priced: DataFrame) -> DataFrame:
     """One row's share in exact and in floating sums, which can be subtracted from totals."""
     small = F.col("price") < _EXACT_BELOW
     return priced.withColumns({
-        "n": F.lit(1).cast("long"), "exact": F.when(small, F.col("price")).otherwise(0.0).cast("decimal(28,12)"),
+        "n": F.lit(1).cast("long"), "exact": F.when(small, F.col("price")).otherwise(0.0).cast("decimal(36,12)"),
         "huge_n": F.when(small, 0).otherwise(1).cast("long"), "huge": F.when(small, 0.0).otherwise(F.col("price"))})
 
 
