@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Words whose ids a task keeps at hand; the table is emptied when full and at the task's end.
-CACHE_WORDS = 500_000
+#: Words whose ids a worker keeps at hand, from task to task. There are two tables of half that size: when the
+#: new one is full it replaces the old one, so words that keep coming up stay and others go.
+CACHE_WORDS = 400_000
 #: Longer stretches without a space are encoded anew each time.
 CACHE_LENGTH = 64
 TEXTS_AT_ONCE = 256
@@ -22,13 +23,14 @@ ID_BYTES = 4
 MARK = "\0"
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str):
+@lru_cache(maxsize=1)
+def _encoder(definition: str, quoted: bool):
     # One core per task: the library must not start threads of its own.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer, cache = Tokenizer.from_str(definition), {}
+    tokenizer, cache, old = Tokenizer.from_str(definition), {}, {}
+    tokenizer.encode_special_tokens = quoted
 
     mark_id, = tokenizer.encode(MARK, add_special_tokens=False).ids
 
@@ -51,10 +53,14 @@ def _encoder(definition: str):
         The tokenizer drops white space and never looks across it, so a text's
         ids are those of its words, and most words have been seen before.
         """
-        if len(cache) > CACHE_WORDS:
-            cache.clear()
+        nonlocal cache, old
+        if len(cache) > CACHE_WORDS // 2:
+            cache, old = {}, cache
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        missing = list({w for words in split for w in words if w not in cache})
+        missing = {w for words in split for w in words if w not in cache}
+        known = missing & old.keys()
+        cache.update((w, old[w]) for w in known)
+        missing = list(missing - known)
         new_words(missing)
         out = [b"".join([cache[w] for w in words]) for words in split]
         for w in missing:
@@ -62,23 +68,23 @@ def _encoder(definition: str):
                 del cache[w]
         return out
 
-    return encode, cache
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int = 0, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", quoted: bool = False) -> DataFrame:
     """Pieces of every text: ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit).
 
     ``tokenizer`` is the path of a definition whose pre-tokenizer splits at white
     space; it is read here and sent to the tasks. ``end_id`` ends every text. Only texts
-    of over ``limit`` ids are cut. A null text is empty: one piece holding ``end_id``.
+    of over ``limit`` ids are cut. With ``quoted``, a special token written out in a text is plain text. A null text is empty: one piece holding ``end_id``.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, cache = _encoder(definition)
+        encode = _encoder(definition, quoted)
         for batch in batches:
             rows = iter(zip(batch.column(0).to_pylist(), batch.column(1)))
             while part := list(islice(rows, TEXTS_AT_ONCE)):
@@ -91,7 +97,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int
                 kinds = (batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                                  names=["doc_id", "piece", "start", "length", "ids"])
-        cache.clear()  # the worker process outlives the task
 
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
