@@ -21,7 +21,7 @@ from stashflow.llm.neighbours import nearest
 from stashflow.llm.packing import pack
 from stashflow.llm.pieces import token_pieces
 from stashflow.llm.quality import quality_score, train_quality
-from stashflow.llm.repeats import remove_repeats
+from stashflow.llm.repeats import remaining_text, remove_repeats
 from stashflow.llm.simhash import simhash_groups
 from stashflow.llm.sized import limit_batches
 from stashflow.llm.toxicity import toxicity_score, train_toxicity
@@ -58,12 +58,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without its repeated 400-byte strings, as sizes and a digest."""
+    """What is left of every document without its repeated 400-byte strings: sizes, a digest and the text."""
     found = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("repeats.kept")).alias("n_removed"),
                         F.size("repeats.removed").cast("long").alias("n_spans"),
-                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+                        F.sha2("repeats.kept", 256).alias("kept_sha256"), remaining_text(F.col("text"), F.col("repeats")).alias("text"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

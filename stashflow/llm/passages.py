@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from stashflow.llm.repeats import repeated_spans
+from stashflow.llm.repeats import repeated_spans, with_spans
 
 CODE_BYTES = 8
 #: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
@@ -57,11 +57,9 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_passages(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
     """``docs`` without the passages of at least ``words`` words that occur more than once."""
     # Not deterministic in name only: else Spark computes the codes again for every filter on them.
-    codes = _codes.asNondeterministic()(F.col(text_col))
-    spans = repeated_spans(docs.select(id_col, codes.alias("codes")), words * CODE_BYTES, id_col, "codes", **limits)
-    left = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), codes.alias("codes"))
-    left = left.select("doc", "id", F.xxhash64("codes").alias("sig"))
-    joined = left.join(spans, F.col("id").eqNullSafe(F.col("_id")) & (F.col("sig") == F.col("_sig")), "left")
-    text = _cut(F.col("doc").getField(text_col), F.col("spans"))
-    out = joined.select("doc", text.alias("left"))
+    codes = _codes.asNondeterministic()
+    spans = repeated_spans(docs, words * CODE_BYTES, id_col, text_col, encode=lambda text: codes(F.col(text)), **limits)
+    joined = with_spans(docs, spans, id_col, text_col)
+    left = F.when(F.col("spans").isNull(), F.col("doc").getField(text_col)).otherwise(_cut(F.col("doc").getField(text_col), F.col("spans")))
+    out = joined.select("doc", left.alias("left"))
     return out.select(*[F.col("left" if c == text_col else f"doc.`{c}`").alias(c) for c in docs.columns])

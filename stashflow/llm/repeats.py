@@ -19,7 +19,7 @@ in its copy. Rows are told apart by id and text, so ids may be null or repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from stashflow.llm.anchors import window_runs
 from stashflow.llm.rlindex import match_lengths
+from stashflow.llm.sized import split_by_members
 
 WINDOW = 400
 GROUP_LIMIT = 4000
@@ -166,15 +167,31 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
     return [F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_sig")]
 
 
+def _same(a: str, b: str) -> Column:
+    return F.col(f"{a}._id").eqNullSafe(F.col(f"{b}._id")) & (F.col(f"{a}._sig") == F.col(f"{b}._sig"))
+
+
+def with_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, a row of ``docs``, and its ``spans``, null if it has none. Texts without spans are not shuffled."""
+    spans = spans.checkpoint()
+    some, others = split_by_members(docs.select(F.struct("*").alias("doc"), *_identity(id_col, text_col)), spans, "_id", "_sig")
+    found = some.alias("l").join(spans.alias("r"), _same("l", "r"), "left").select("doc", "spans")
+    return found.union(others.select("doc", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
+
+
 def _bytes(text_col: str) -> Column:
-    return F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("_text")
+    return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
-                   group_limit: int = GROUP_LIMIT, index_bytes: int = INDEX_BYTES) -> DataFrame:
-    """Spans of bytes that repeat: ``_id``, ``_sig`` (hash of the text) and ``spans`` (low, high)."""
+                   group_limit: int = GROUP_LIMIT, index_bytes: int = INDEX_BYTES, encode: Callable[[str], Column] | None = None) -> DataFrame:
+    """Spans of bytes that repeat: ``_id``, ``_sig`` (hash of the text) and ``spans`` (low, high).
+
+    ``encode`` may turn a text column into other bytes to search than those of the text.
+    """
+    encode = encode or _bytes
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(*_identity(id_col, text_col), _bytes(text_col))
+    texts = docs.select(*_identity(id_col, text_col), encode(text_col).alias("_text"))
     by_text = texts.filter(F.length("_text") >= window).mapInArrow(
         _runs(window), f"_id {id_type}, _sig long, start array<int>, size array<int>, key array<long>, "
                        "content array<long>, periodic array<boolean>").checkpoint()
@@ -190,11 +207,13 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     crowded = mixed.groupBy("key").count().filter(F.col("count") > group_limit).select("key")
 
     wanted = (mixed.groupBy("one._id", "one._sig")
-              .agg(F.collect_list(F.struct("one.start", "one.size", "key", "content")).alias("wanted")))
-    same = lambda a, b: F.col(f"{a}._id").eqNullSafe(F.col(f"{b}._id")) & (F.col(f"{a}._sig") == F.col(f"{b}._sig"))
-    # Rows equal in id and text hold the same bytes: one of them is enough.
-    packed = texts.filter(F.length("_text") >= window).select("_id", "_sig", _packed("_text").alias("packed"))
-    parts = (packed.alias("t").join(wanted.alias("w"), same("t", "w")).select("packed", "wanted")
+              .agg(F.collect_list(F.struct("one.start", "one.size", "key", "content")).alias("wanted"))).checkpoint()
+    # Only texts with a wanted run travel, compressed.
+    source = docs.select(*_identity(id_col, text_col), F.col(text_col).alias("_source"))
+    held, _ = split_by_members(source, wanted, "_id", "_sig")
+    held = held.select("_id", "_sig", encode("_source").alias("_text"))
+    packed = held.select("_id", "_sig", _packed("_text").alias("packed"))
+    parts = (packed.alias("t").join(wanted.alias("w"), _same("t", "w")).select("packed", "wanted")
              .mapInArrow(_snippets(window), "key long, content long, part binary"))
     if crowded.isEmpty():
         dense = None
@@ -218,10 +237,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
                    **limits: int) -> DataFrame:
     """The rows and columns of ``docs`` plus ``repeats``: kept bytes and removed spans of each text."""
-    spans = repeated_spans(docs, window, id_col, text_col, **limits)
-    left = docs.select(F.struct("*").alias("doc"), *_identity(id_col, text_col))
-    joined = left.alias("l").join(
-        spans.alias("r"), F.col("l._id").eqNullSafe(F.col("r._id")) & (F.col("l._sig") == F.col("r._sig")), "left")
+    joined = with_spans(docs, repeated_spans(docs, window, id_col, text_col, **limits), id_col, text_col)
     text = F.coalesce(F.col("doc").getField(text_col).cast("binary"), F.lit(b""))
     out = joined.select("doc", _cut(text, "spans").alias("repeats"))
     return out.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns], "repeats")
