@@ -98,13 +98,14 @@ def train_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, id_co
     """A model of all languages in ``lang_col``."""
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("pick"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("pick").alias("n")).collect()}
     if not sizes:
         return LanguageModel({}, {}, {})
     # Thin out frequent languages by hash before ranking, so that the ranking sorts few rows.
     bound = F.create_map(*[F.lit(v) for lang, n in sizes.items()
-                           for v in (lang, min(1.0, 2 * (per_language + 50) / n))])
+                           for v in (lang, min(1.0, 2 * (per_language + 50) / max(n, 1)))])
     thin = rows.filter(F.pmod("pick", F.lit(1 << 30)) < F.element_at(bound, F.col("lang")) * (1 << 30))
+    thin = thin.groupBy("lang", "pick").agg(F.min("text").alias("text"))  # a repeated id counts once
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
     chosen = thin.withColumn("rank", rank).filter(F.col("rank") <= per_language)
 

@@ -115,7 +115,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
         return train_nnpu([], [], 0.0)
     pick = F.xxhash64("doc_id")
     toxic = marked.filter("toxic = 1").orderBy(pick).limit(positives).select("doc_id", F.lit(True).alias("toxic"))
-    others = docs.select("doc_id").filter("doc_id is not null").orderBy(pick).limit(unlabelled)
+    others = docs.select("doc_id").filter("doc_id is not null").distinct().orderBy(pick).limit(unlabelled)
     chosen = toxic.union(others.withColumn("toxic", F.lit(False))).checkpoint()  # bounded by both sample sizes
 
     @F.arrow_udf(T.StructType([T.StructField("bucket", T.BinaryType()), T.StructField("value", T.BinaryType())]))
@@ -124,7 +124,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
         return pa.StructArray.from_arrays([pa.array([x.tobytes() for x in c], pa.binary()) for c in zip(*found)]
                                           if found else [pa.array([], pa.binary())] * 2, names=["bucket", "value"])
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", features("text").alias("x"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    found = texts.select("toxic", features("text").alias("x"))  # a repeated id counts once
     sides: tuple[list, list] = ([], [])
     for r in found.toLocalIterator():
         sides[r["toxic"]].append((np.frombuffer(r["x"]["bucket"], np.int32), np.frombuffer(r["x"]["value"], np.float32)))
