@@ -24,8 +24,9 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drops null texts and texts without a letter, and names a missing language if any could be learned."""
     limit_batches(spark)
     found = predict_language(F.col("text"), train_languages(docs))["lang_pred"]
-    known = docs.filter(F.rlike("text", F.lit(r"\p{L}"))).select("*", found.alias("_found"))
-    return known.withColumn("lang", F.coalesce("lang", F.nullif("_found", F.lit(UNKNOWN)))).select(docs.columns)
+    known = docs.filter(F.rlike("text", F.lit(r"\p{L}"))).select(F.struct("*").alias("doc"), found.alias("found"))
+    lang = F.coalesce("doc.lang", F.nullif("found", F.lit(UNKNOWN)))
+    return known.select(*[lang.alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,12 +34,12 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str)
     limit_batches(spark)
     # Ids may repeat or be null. The keys are written out, so that every later read finds the same ones.
     keyed = f"{work_dir(spark, 'keyed')}/rows"
-    docs.withColumn("_key", F.monotonically_increasing_id()).write.parquet(keyed)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key")).write.parquet(keyed)
     rows = spark.read.parquet(keyed)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_key").alias("key"))
-    groups = simhash_groups(rows.select(order.alias("place"), "text"), "place")
-    others = groups.filter("doc_id.key <> component_id.key").select(F.col("doc_id.key").alias("_key")).checkpoint()
-    return rows.join(broadcast_if_small(others), "_key", "left_anti").select(docs.columns)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "key")
+    groups = simhash_groups(rows.select(order.alias("place"), "doc.text"), "place")
+    others = groups.filter("doc_id.key <> component_id.key").select("doc_id.key").checkpoint()
+    return rows.join(broadcast_if_small(others), "key", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +52,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
     # Whether a row leaks depends on its text alone, so the text's digest is the key; ids may repeat or be null.
-    rows = docs.withColumn("_key", F.sha2("text", 256))
-    leaked = find_leaks(rows, read(spark, data_dir, "benchmark"), id_col="_key").select(F.col("doc_id").alias("_key"))
-    return rows.join(broadcast_if_small(leaked.distinct().checkpoint()), "_key", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), F.sha2("text", 256).alias("key"))
+    leaked = find_leaks(rows.select("key", "doc.text"), read(spark, data_dir, "benchmark"), id_col="key").select(F.col("doc_id").alias("key"))
+    return rows.join(broadcast_if_small(leaked.distinct().checkpoint()), "key", "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
