@@ -4,8 +4,9 @@ Every tree halves the vectors again and again by a hyperplane between two random
 members. Trees are grown on a bounded sample of distinct vectors (``SAMPLE``);
 every vector is then filed under one leaf of each tree. A query walks all trees
 through one shared priority queue, nearest hyperplane first, until the leaves
-found hold ``share`` of the vectors. Vectors without structure need a large share for a high recall. Queries and vectors of a leaf meet in one
-shuffle and are ranked there by the exact cosine in double precision.
+found hold ``share`` times as many entries as there are vectors, copies across trees counted.
+Vectors without structure need a large share for a high recall, and few trees, whose leaves overlap less.
+Queries and vectors of a leaf meet in one shuffle and are ranked there by the exact cosine in double precision.
 
 Equal vectors are one entry that keeps its smallest ids, so copies cannot crowd a
 leaf. Vectors that are null, zero or hold null or non-finite numbers take no
@@ -21,12 +22,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-TREES = 12
+TREES = 3
 SAMPLE = 20_000
 LEAF = 400
-#: Share of all vectors, copies across trees counted, that the leaves of a query hold.
-SHARE = 0.9
-#: Scores are rounded to so many digits: the same angle can differ in the last bits.
+SHARE = 1.5
+#: Scores that agree in so many digits are ties: the same angle can differ in the last bits.
 DIGITS = 12
 TIE = 10.0 ** -DIGITS
 
@@ -141,8 +141,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_
             for q, low, scores in zip(part["q"], least, near):
                 # All entries that tie with the last one compete by their smallest id.
                 hits = np.flatnonzero(scores >= low - TIE)
-                score = scores[hits].round(DIGITS)
-                best = np.lexsort((first[hits], -score))[:k + 1]
+                score = scores[hits]
+                best = np.lexsort((first[hits], -score.round(DIGITS)))[:k + 1]
                 ids = there["ids"].iloc[hits[best]]
                 out.append(pd.DataFrame({"q": q, "vec_id": np.concatenate(list(ids)),
                                          "score": np.repeat(score[best], [len(i) for i in ids])}))
@@ -155,7 +155,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_
     right = entries.select("ids", "v", F.explode(filed("v")).alias("leaf"))
     hits = (left.groupBy("leaf").cogroup(right.groupBy("leaf")).applyInPandas(rank, "q long, vec_id long, score double")
             .groupBy("q", "vec_id").agg(F.max("score").alias("score")))
-    order = (F.desc("score"), F.asc("vec_id"))
+    order = (F.round("score", DIGITS).desc(), F.asc("vec_id"))
     top = hits.withColumn("n", F.row_number().over(Window.partitionBy("q").orderBy(*order))).filter(F.col("n") <= k + 1)
     lists = top.groupBy("q").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
     each = (askers.join(heads, "v").join(lists, "q").select(F.col("id").alias("query_id"), F.inline("found"))

@@ -41,3 +41,22 @@ def test_ties_of_many_different_vectors_go_to_the_smaller_ids(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
     got = nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_recall_on_small_and_larger_tables(spark, data_root):
+    """Every table size finds nine of ten true neighbours."""
+    from stashflow.llm.jobs import nearest_vectors
+
+    for size in ("sf0.001", "sf0.1"):
+        rows = [r for r in spark.read.parquet(f"{data_root}/{size}/embeddings.parquet").collect() if r.embedding and None not in r.embedding]
+        x, ids = np.array([r.embedding for r in rows], float), np.array([r.vec_id for r in rows])
+        good = np.isfinite(x).all(1) & (x != 0).any(1)
+        x, ids = x[good] / np.linalg.norm(x[good], axis=1, keepdims=True), ids[good]
+        got, hits = {}, 0
+        for r in nearest_vectors(spark, f"{data_root}/{size}").collect():
+            got.setdefault(r.query_id, set()).add(r.vec_id)
+        for q in got:
+            near = x @ x[ids == q][0]
+            near[ids == q] = -2
+            hits += len(got[q] & set(ids[np.lexsort((ids, -near))[:5]]))
+        assert set(got) == set(ids[ids % 50 == 0]) and hits >= 0.9 * 5 * len(got), size
