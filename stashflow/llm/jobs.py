@@ -95,7 +95,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
-    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_path())
+    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_path(), cache_words=1_200_000)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 

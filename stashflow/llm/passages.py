@@ -26,9 +26,9 @@ _UNSPACED = r"฀-໿က-႟ក-៿⺀-⿿、-鿿豈-﫿"
 _WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 
 
-def word_codes(text: str) -> bytes:
-    """The codes of a text's words; no byte is 0xff, which separates texts in the index."""
-    hashes = [xxhash.xxh3_64_intdigest(w) for w in _WORD.findall(text)]
+def word_codes(text: bytes) -> bytes:
+    """The codes of the words of a text in UTF-8; no byte is 0xff, which separates texts in the index."""
+    hashes = [xxhash.xxh3_64_intdigest(w) for w in _WORD.findall(text.decode())]
     return (np.array(hashes, "<u8") & np.uint64(0x7F7F7F7F7F7F7F7F)).tobytes()
 
 
@@ -42,11 +42,6 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
-@F.arrow_udf(T.BinaryType())
-def _codes(texts: pa.Array) -> pa.Array:
-    return pa.array([word_codes(t.as_py() or "") for t in texts], pa.binary())
-
-
 @F.arrow_udf(T.StringType())
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([t.as_py() if not s.is_valid else
@@ -56,9 +51,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def remove_passages(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
     """``docs`` without the passages of at least ``words`` words that occur more than once."""
-    # Not deterministic in name only: else Spark computes the codes again for every filter on them.
-    codes = _codes.asNondeterministic()
-    spans = repeated_spans(docs, words * CODE_BYTES, id_col, text_col, encode=lambda text: codes(F.col(text)), **limits)
+    spans = repeated_spans(docs, words * CODE_BYTES, id_col, text_col, encode=word_codes, **limits)
     joined = with_spans(docs, spans, id_col, text_col)
     left = F.when(F.col("spans").isNull(), F.col("doc").getField(text_col)).otherwise(_cut(F.col("doc").getField(text_col), F.col("spans")))
     out = joined.select("doc", left.alias("left"))

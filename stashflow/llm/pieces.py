@@ -24,7 +24,7 @@ MARK = "\0"
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, quoted: bool):
+def _encoder(definition: str, quoted: bool, cache_words: int):
     # One core per task: the library must not start threads of its own.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -54,7 +54,7 @@ def _encoder(definition: str, quoted: bool):
         ids are those of its words, and most words have been seen before.
         """
         nonlocal cache, old
-        if len(cache) > CACHE_WORDS // 2:
+        if len(cache) > cache_words // 2:
             cache, old = {}, cache
         split = [t.replace("\n", " ").split(" ") for t in texts]
         missing = {w for words in split for w in words if w not in cache}
@@ -72,19 +72,20 @@ def _encoder(definition: str, quoted: bool):
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int = 0, id_col: str = "doc_id",
-                 text_col: str = "text", quoted: bool = False) -> DataFrame:
+                 text_col: str = "text", quoted: bool = False, cache_words: int = CACHE_WORDS) -> DataFrame:
     """Pieces of every text: ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit).
 
     ``tokenizer`` is the path of a definition whose pre-tokenizer splits at white
     space; it is read here and sent to the tasks. ``end_id`` ends every text. Only texts
-    of over ``limit`` ids are cut. With ``quoted``, a special token written out in a text is plain text. A null text is empty: one piece holding ``end_id``.
+    of over ``limit`` ids are cut. With ``quoted``, a special token written out in a text is plain text.
+    A worker needs about 200 bytes for each of ``cache_words``. A null text is empty: one piece holding ``end_id``.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition, quoted)
+        encode = _encoder(definition, quoted, cache_words)
         for batch in batches:
             rows = iter(zip(batch.column(0).to_pylist(), batch.column(1)))
             while part := list(islice(rows, TEXTS_AT_ONCE)):

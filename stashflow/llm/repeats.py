@@ -37,10 +37,14 @@ GROUP_LIMIT = 4000
 INDEX_BYTES = 1 << 20
 
 
-def _runs(window: int):
+#: Turns a text's UTF-8 bytes into those to search.
+Encoder = Callable[[bytes], bytes]
+
+
+def _runs(window: int, encode: Encoder):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut_runs = [window_runs(t, window) for t in batch.column("_text").to_pylist()]
+            cut_runs = [window_runs(encode(t), window) for t in batch.column("_text").to_pylist()]
             ends = np.cumsum([0] + [len(r[0]) for r in cut_runs])
             parts = [np.concatenate(c) if cut_runs else np.empty(0, np.int64) for c in zip(*cut_runs)]
             lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(p.astype(t)))
@@ -51,12 +55,12 @@ def _runs(window: int):
     return cut
 
 
-def _snippets(window: int):
+def _snippets(window: int, encode: Encoder):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, contents, parts = [], [], []
             for packed, wanted in zip(batch.column("packed").to_pylist(), batch.column("wanted").to_pylist()):
-                text = zstandard.decompress(packed)
+                text = encode(zstandard.decompress(packed))
                 for w in wanted:
                     keys.append(w["key"])
                     contents.append(w["content"])
@@ -184,16 +188,15 @@ def _bytes(text_col: str) -> Column:
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
-                   group_limit: int = GROUP_LIMIT, index_bytes: int = INDEX_BYTES, encode: Callable[[str], Column] | None = None) -> DataFrame:
+                   group_limit: int = GROUP_LIMIT, index_bytes: int = INDEX_BYTES, encode: Encoder = bytes) -> DataFrame:
     """Spans of bytes that repeat: ``_id``, ``_sig`` (hash of the text) and ``spans`` (low, high).
 
-    ``encode`` may turn a text column into other bytes to search than those of the text.
+    ``encode`` may give other bytes to search than those of the text; it runs inside the tasks, so texts travel as they are.
     """
-    encode = encode or _bytes
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(*_identity(id_col, text_col), encode(text_col).alias("_text"))
-    by_text = texts.filter(F.length("_text") >= window).mapInArrow(
-        _runs(window), f"_id {id_type}, _sig long, start array<int>, size array<int>, key array<long>, "
+    texts = docs.select(*_identity(id_col, text_col), _bytes(text_col).alias("_text"))
+    by_text = texts.filter(F.length("_text") >= (window if encode is bytes else 1)).mapInArrow(
+        _runs(window, encode), f"_id {id_type}, _sig long, start array<int>, size array<int>, key array<long>, "
                        "content array<long>, periodic array<boolean>").checkpoint()
     runs = by_text.select("_id", "_sig", F.inline(F.arrays_zip("start", "size", "key", "content", "periodic")))
     shared = (runs.groupBy("key")
@@ -211,10 +214,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     # Only texts with a wanted run travel, compressed.
     source = docs.select(*_identity(id_col, text_col), F.col(text_col).alias("_source"))
     held, _ = split_by_members(source, wanted, "_id", "_sig")
-    held = held.select("_id", "_sig", encode("_source").alias("_text"))
+    held = held.select("_id", "_sig", _bytes("_source").alias("_text"))
     packed = held.select("_id", "_sig", _packed("_text").alias("packed"))
     parts = (packed.alias("t").join(wanted.alias("w"), _same("t", "w")).select("packed", "wanted")
-             .mapInArrow(_snippets(window), "key long, content long, part binary"))
+             .mapInArrow(_snippets(window, encode), "key long, content long, part binary"))
     if crowded.isEmpty():
         dense = None
     else:
