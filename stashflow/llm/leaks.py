@@ -7,9 +7,10 @@ MinHash similarity between them is near zero. The search is for containment:
 * An item of n shingles may miss n - ceil(threshold x n) of them. It is sketched
   by one more than that of its smallest hashes: a text that contains the item
   holds at least one of them, so none is lost.
-* A text is looked up by every shingle hash up to the largest hash in any sketch.
-  The search is not partitioned by size: one short item with a high hash raises
-  that bound for all. Matching hashes give candidate pairs.
+* Items are partitioned by size: class c holds those of 2^c to 2^(c+1) - 1 shingles.
+  Each class has its own cut, the largest hash in its sketches. A text is looked up
+  in a class by its shingle hashes up to that cut, and only if it is long enough
+  to hold an item of the class. Matching hashes give candidate pairs.
 * Candidates are verified by exact containment of the shingles' words.
 
 Words are runs of letters and digits, in lower case. Items of fewer than five
@@ -54,17 +55,26 @@ def item_sketches(items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.explode(F.slice("hashes", F.lit(1), missing + 1)).alias("h"))
 
 
+def _classes_to_search(sketches: DataFrame, threshold: float) -> Column:
+    """The size classes in which a hash ``h`` of a text of ``n`` shingles can find an item.
+
+    There are at most 31 classes, as an array holds fewer than 2^31 shingles.
+    """
+    cuts = sketches.groupBy("size_class").agg(F.max("h").alias("cut")).orderBy("size_class").collect()
+    found = [F.when((F.col("h") <= c.cut) & (F.col("n") >= threshold * 2**c.size_class - 1e-9), F.lit(c.size_class)) for c in cuts]
+    return F.array_compact(F.array(*found).cast("array<int>"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, n_shingles, n_found, containment`` of every item that leaks into a text."""
     items = benchmark.select("item_id", _words("text").alias("words")).distinct().checkpoint()
     sketches = item_sketches(items, threshold).checkpoint()
-    classes = sketches.groupBy("size_class").agg(F.max("h").alias("cut"))
-    top = classes.agg(F.max("cut")).first()[0]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("sig"), F.col(text_col).alias("text"))
-    near = texts.select("doc_id", "sig", _words("text").alias("words"))
-    near = near.select("doc_id", "sig", F.explode(_hashes("words")).alias("h")).filter(F.col("h") <= F.lit(top))
-    found = (near.join(broadcast_if_small(sketches.select("item_id", "h")), "h")
+    near = texts.select("doc_id", "sig", _words("text").alias("words")).select("doc_id", "sig", _hashes("words").alias("hashes"))
+    near = near.select("doc_id", "sig", F.size("hashes").alias("n"), F.explode("hashes").alias("h"))
+    near = near.select("doc_id", "sig", "h", F.explode(_classes_to_search(sketches, threshold)).alias("size_class"))
+    found = (near.join(broadcast_if_small(sketches), ["size_class", "h"])
              .groupBy("doc_id", "sig").agg(F.collect_set("item_id").alias("items"), F.max(F.lit(1)).alias("one"))
              .checkpoint())
     pairs = (texts.alias("t").join(broadcast_if_small(found).alias("f"),

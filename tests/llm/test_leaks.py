@@ -3,7 +3,9 @@
 import random
 import re
 
-from stashflow.llm.leaks import find_leaks
+from pyspark.sql import functions as F
+
+from stashflow.llm.leaks import find_leaks, item_sketches
 
 
 def grams(text):
@@ -31,3 +33,20 @@ def test_leaks_equal_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 20
     assert find_leaks(docs, bench.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_each_size_class_has_its_own_cut(spark):
+    """Items are found in texts hardly longer than themselves, and a class's cut does not depend on other classes."""
+    words = [f"w{i}" for i in range(400)]
+    items = {n: " ".join(words[n:n + n + 4]) for n in (1, 2, 3, 4, 7, 8, 15, 16, 31, 32, 100)}  # n shingles each
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = spark.createDataFrame([(n, t) for n, t in items.items()] + [(-1, "w1 w2 w3 w4"), (-2, items[100].rsplit(" ", 20)[0])],
+                                 "doc_id long, text string")
+    want = {(d.doc_id, i) for d in docs.collect() for i, q in items.items() if len(grams(q) & grams(d.text)) >= 0.8 * len(grams(q))}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == want and {(n, n) for n in items} | {(-2, 100)} <= want
+
+    def cuts(kept):
+        sketched = item_sketches(bench.filter(kept).select("item_id", F.split("text", " ").alias("words")))
+        return {r.size_class: r.cut for r in sketched.groupBy("size_class").agg(F.max("h").alias("cut")).collect()}
+
+    assert cuts("item_id >= 8").items() <= cuts("true").items()
