@@ -33,13 +33,18 @@ def ingest_pages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_from_cursor(spark: SparkSession, data_dir: str, start: str | None = None,
                        max_pages: int = 50) -> DataFrame:
-    """Messages of the pages on the cursor chain from ``start`` (default: the least cursor)."""
+    """Messages of the pages on the cursor chain from ``start`` (default: the least cursor).
+
+    The cursor at which a following run resumes is written to ``resume`` beside the topic.
+    """
     pages = tb.market_pages(spark, data_dir)
     if start is None:
         start = pages.agg(F.min("cursor")).first()[0]
     chain = pg.follow_chain(pages, start, max_pages)
     fetches = pages.join(chain.select("cursor", "fetched_at"), ["cursor", "fetched_at"], "left_semi")
-    msgs = publish_pages(fetches, work_dir(spark, "ingest"))
+    root = work_dir(spark, "ingest")
+    msgs = publish_pages(fetches, root)
+    pg.chain_end(pages, chain).write.parquet(f"{root}/resume")
     return msgs.join(chain.select("cursor", "hop"), "cursor", "inner").select(
         "hop", "cursor", "fetched_at", "stash_pos", "item_pos", "key", "value")
 
@@ -81,8 +86,15 @@ def archive_job(pages: DataFrame, archive_root: str) -> DataFrame:
     return spark.read.parquet(store.write_next(latest, f"{archive_root}/pages"))
 
 
+def flatten_job(pages: DataFrame, root: str) -> DataFrame:
+    """The items of ``pages`` as typed rows; pages that do not parse are set aside in ``<root>/quarantine``."""
+    pg.quarantine(pages).write.parquet(f"{root}/quarantine")
+    return pg.flatten(pages)
+
+
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.flatten(tb.market_pages(spark, data_dir))
+    """One typed row per listed item of every fetched page."""
+    return flatten_job(tb.market_pages(spark, data_dir), work_dir(spark, "flattened"))
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +108,7 @@ def page_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archive_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive (latest fetch per cursor) flattened into a typed listing table with ts."""
     root = work_dir(spark, "archive")
-    flat = pg.flatten(archive_job(tb.market_pages(spark, data_dir), root))
+    flat = flatten_job(archive_job(tb.market_pages(spark, data_dir), root), root)
     flat.select(*FLAT_NO_POINTER, F.col("fetched_at").alias("ts")).write.parquet(f"{root}/listings")
     return spark.read.parquet(f"{root}/listings")
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stashflow.config import DEFAULT_RULES, MarketRules
+from stashflow.functions import jsonvals as jv
 from stashflow.functions.names import clean_name
 from stashflow.functions.prices import asking_price
 from stashflow.operators.timebuckets import truncate
 from stashflow.plans.boards import stored_listing_table
-from stashflow.session import work_dir
+from stashflow.session import checkpoint_root, work_dir
 from stashflow.sources import pages as pg
 from stashflow.sources import store
 from stashflow.sources import tables as tb
@@ -23,22 +24,28 @@ DAY = 86400
 PLACE = ["fetched_at", "cursor", "stash_pos"]
 
 
+ITEM_FIELDS = ["id", "name", "typeLine", "note"]
+
+
 def appearances(pages: DataFrame) -> DataFrame:
-    """Every appearance of a stash, numbered per stash, with the time of the next one (null for the last)."""
-    seen = pg.stashes(pages).where(F.col("stashID").isNotNull()).select("stashID", *PLACE)
+    """Every appearance of a stash with its items, numbered per stash, with the time of the next one (null for the last)."""
+    listed = F.transform(jv.as_array(F.col("_s"), "$.items"), lambda item, at: F.struct(
+        at.alias("item_pos"), *[jv.text(item, f"$.{f}").alias(f) for f in ITEM_FIELDS]))
+    seen = pg.stashes(pages).where(F.col("stashID").isNotNull()).select("stashID", "accountName", *PLACE, listed.alias("items"))
     order = Window.partitionBy("stashID").orderBy(*PLACE)
     return seen.select("*", F.row_number().over(order).alias("nth"), F.lead("fetched_at").over(order).alias("next_at"))
 
 
-def shown_items(pages: DataFrame) -> DataFrame:
-    """Items with an id in stashes with an id, each with the number and successor of its appearance."""
-    items = pg.flatten(pages).where(F.col("stashID").isNotNull() & F.col("id").isNotNull())
-    return items.join(appearances(pages).drop("stashID"), PLACE)
+def shown_items(seen: DataFrame) -> DataFrame:
+    """The items with an id of every appearance, each with the appearance's number and successor."""
+    return seen.select("stashID", "accountName", *PLACE, "nth", "next_at", F.inline("items")).where(F.col("id").isNotNull())
 
 
 def turnover(pages: DataFrame) -> DataFrame:
     """Items added, removed and repriced per stash and day, against the stash's preceding appearance."""
-    shown = (shown_items(pages).groupBy("stashID", "id", "nth", "fetched_at", "next_at")
+    checkpoint_root(pages.sparkSession)
+    seen = appearances(pages).checkpoint()  # read twice, parsed once
+    shown = (shown_items(seen).groupBy("stashID", "id", "nth", "fetched_at", "next_at")
              .agg(F.max_by("note", "item_pos").alias("note")))
     order = Window.partitionBy("stashID", "id").orderBy("nth")
     shown = shown.select("*", F.lag("nth").over(order).alias("_before"), F.lag("note").over(order).alias("_note"),
@@ -52,7 +59,7 @@ def turnover(pages: DataFrame) -> DataFrame:
     left = shown.where(leaves).select("stashID", F.col("next_at").alias("at"), none.alias("added"),
                                       F.lit(1).alias("removed"), none.alias("repriced"))
     # Every comparison counts, also one in which nothing changed.
-    compared = appearances(pages).where("nth > 1").select(
+    compared = seen.where("nth > 1").select(
         "stashID", F.col("fetched_at").alias("at"), none.alias("added"), none.alias("removed"), none.alias("repriced"))
     return (arrived.unionByName(left).unionByName(compared)
             .groupBy("stashID", truncate("at", DAY).alias("day"))
@@ -63,7 +70,7 @@ def sold(pages: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """Items whose stash appeared again without them and that no other stash has shown since."""
     last = F.max_by(F.struct("stashID", "accountName", "name", "typeLine", "note", "fetched_at", "next_at"),
                     F.struct(*PLACE, "item_pos"))
-    gone = (shown_items(pages).groupBy("id").agg(last.alias("_l"), F.min("fetched_at").alias("first_seen"))
+    gone = (shown_items(appearances(pages)).groupBy("id").agg(last.alias("_l"), F.min("fetched_at").alias("first_seen"))
             .where("_l.next_at is not null").select("id", "first_seen", "_l.*"))
     gone = gone.withColumns({c: F.coalesce(c, F.lit("")) for c in ("name", "typeLine")})
     return gone.select("id", "stashID", "accountName", clean_name("name", "typeLine").alias("cleanName"), "note",

@@ -89,15 +89,16 @@ def price_table_load(spark: SparkSession, data_dir: str, rules: MarketRules = DE
 
 
 def batch_market_watch_job(messages: DataFrame, listing_root: str, price_root: str, alerts_path: str,
-                           subs: DataFrame, initial_listings: DataFrame | None = None,
+                           quarantine_path: str, subs: DataFrame, initial_listings: DataFrame | None = None,
                            initial_prices: DataFrame | None = None,
                            rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """Load both tables from the topic, then alert subscribers on the listing changes.
 
     Prices are looked up in the newly loaded price table. Returns the alerts,
-    also written to ``alerts_path``.
+    also written to ``alerts_path``. Bad messages are set aside in ``quarantine_path``.
     """
     spark = messages.sparkSession
+    tp.quarantine(messages).write.parquet(quarantine_path)
     listing_updates = _listing_updates(messages, rules)
     _, changes = load_table(listing_updates, listing_root, "id", LISTING_TABLE_COLUMNS, initial_listings)
     price_path, _ = load_table(_price_updates(messages, rules), price_root, "id", PRICE_TABLE_COLUMNS,
@@ -111,7 +112,7 @@ def batch_market_watch(spark: SparkSession, data_dir: str, rules: MarketRules =
     """Whole batch run from the raw topic to alerts, tables written under a fresh work folder."""
     root = work_dir(spark, "market_watch")
     return batch_market_watch_job(
-        tb.topic_records(spark, data_dir), f"{root}/listing_table", f"{root}/price_table", f"{root}/alerts",
+        tb.topic_records(spark, data_dir), f"{root}/listing_table", f"{root}/price_table", f"{root}/alerts", f"{root}/quarantine",
         tb.subscriptions(spark, data_dir), stored_listing_table(spark, data_dir),
         tb.price_board(spark, data_dir), rules)
 

@@ -104,6 +104,23 @@ def test_pages_as_tables(spark, folder):
     assert _rows(ingest.stash_snapshot(spark, folder), "stashID", "stashName", "item_pos", "id") == [("s1", "shop", 0, "i2")]
 
 
+def test_bad_pages_and_messages_are_set_aside(spark, folder, scratch_dir):
+    pages = spark.read.parquet(f"{folder}/market_pages.parquet")
+    assert ingest.flatten_job(pages, f"{scratch_dir}/flat").count() == 5
+    assert _rows(spark.read.parquet(f"{scratch_dir}/flat/quarantine"), "cursor", "body") == [("c3", "{oops")]
+    where = [f"{scratch_dir}/{name}" for name in ("listings", "prices", "alerts", "quarantine")]
+    tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("topic_records", "subscriptions")]
+    watch.batch_market_watch_job(tables[0], *where, tables[1])
+    assert _rows(spark.read.parquet(where[3]), "offset") == [(8,), (9,)]
+
+
+def test_an_ingest_leaves_the_cursor_to_resume_from(spark, folder, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "work_dir", lambda spark, name: f"{scratch_dir}/{name}")
+    got = ingest.ingest_from_cursor(spark, folder, max_pages=1)
+    assert _rows(got, "hop", "cursor", "item_pos") == [(1, "c1", 0)]
+    assert _rows(spark.read.parquet(f"{scratch_dir}/ingest/resume"), "resume_cursor") == [("c2",)]
+
+
 def test_quantiles_of_an_hour(spark, folder):
     got = reports.approx_price_quantiles_by_hour(spark, folder).toPandas()
     assert sorted(zip(got["cleanName"], got["n"], got["p50"], got["p90"])) == [(" Ring", 2, 4.0, 10.0), ("Doom Band", 1, 166.0, 166.0)]
