@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from stashflow.llm import neighbours
 from stashflow.llm.neighbours import nearest
 
 
@@ -29,6 +30,15 @@ def test_recall_scores_and_ties(spark):
     assert hits >= 0.9 * 150
 
 
+def test_blocks_of_a_leaf_give_the_same_neighbours(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(400, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = lambda: {(r.query_id, r.rank, r.vec_id) for r in nearest(df, F.col("vec_id") % 20 == 0, leaf=100).collect()}
+    whole = found()
+    monkeypatch.setattr(neighbours, "BLOCK", 7)
+    assert found() == whole and len(whole) == 100
+
+
 def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<float>")
     got = [(r.query_id, r.rank, r.vec_id) for r in nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()]
@@ -47,7 +57,7 @@ def test_recall_on_small_and_larger_tables(spark, data_root):
     """Every table size finds nine of ten true neighbours."""
     from stashflow.llm.jobs import nearest_vectors
 
-    for size in ("sf0.001", "sf0.1"):
+    for size in ("sf0.001", "sf0.01", "sf0.1"):
         rows = [r for r in spark.read.parquet(f"{data_root}/{size}/embeddings.parquet").collect() if r.embedding and None not in r.embedding]
         x, ids = np.array([r.embedding for r in rows], float), np.array([r.vec_id for r in rows])
         good = np.isfinite(x).all(1) & (x != 0).any(1)
