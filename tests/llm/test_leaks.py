@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from stashflow.llm.leaks import find_leaks, item_sketches
+from stashflow.llm.leaks import find_leaks, item_sketches, text_hashes
 
 
 def grams(text):
@@ -50,3 +50,10 @@ def test_each_size_class_has_its_own_cut(spark):
         return {r.size_class: r.cut for r in sketched.groupBy("size_class").agg(F.max("h").alias("cut")).collect()}
 
     assert cuts("item_id >= 8").items() <= cuts("true").items()
+
+
+def test_texts_are_split_once(spark):
+    texts = spark.createDataFrame([(1, 2, "One two three four five six"), (2, 3, "too short"), (3, 4, None)], "doc_id long, sig long, text string")
+    hashes = text_hashes(texts)
+    assert [(r.doc_id, r.n) for r in hashes.collect()] == [(1, 2), (1, 2)]
+    assert hashes._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
