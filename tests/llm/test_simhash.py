@@ -57,3 +57,10 @@ def test_groups_of_odd_rows(spark):
     got = sorted(((r.doc_id, r.component_id) for r in simhash_groups(docs).collect()), key=str)
     assert got == sorted([(9, 3), (3, 3), (3, 3), (None, 3), (5, 4), (4, 4), (7, 7), (None, None)], key=str)
     assert simhash_groups(docs.filter(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [2000, 1])
+def test_keys_do_not_pass_through_the_driver(spark, crowd):
+    prints = spark.createDataFrame([(0,), (1,), (1 << 40,)], "fp long")
+    plan = near_prints(prints, 4, crowd)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
