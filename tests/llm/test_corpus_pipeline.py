@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline as pipeline
+from stashflow.llm.sized import broadcast_if_small
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,3 +52,10 @@ def test_shared_passages_of_over_fifty_words_go(spark):
             (3, f"{fifty} {prose(4)} {signs} end"), (4, "")]
     want = [(1, f"{prose(1)} end"), (2, prose(2)), (None, f"{prose(3)} {fifty} "), (3, f"{fifty} {prose(4)} end"), (4, "")]
     assert kept(pipeline.cut_repeated_passages(spark, table(spark, rows), "")) == sorted(want, key=str)
+
+
+def test_only_few_rows_are_broadcast(spark):
+    rows = spark.createDataFrame([(1,), (2,), (3,)], "key long")
+    for most, how in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+        left = rows.join(broadcast_if_small(rows.filter("key > 0").checkpoint(), most), "key", "left_anti")
+        assert how in left._jdf.queryExecution().sparkPlan().toString() and left.count() == 0
