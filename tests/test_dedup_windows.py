@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from stashflow.config import DEFAULT_RULES
 from stashflow.operators import dedup as dd
 from stashflow.operators import listings as ls
 from stashflow.operators import windows as wn
@@ -159,3 +160,13 @@ def test_trailing_supply_count_is_oldest_running_count(spark):
     oldest = running.groupBy("seq").agg(F.min_by("count", "window_start").alias("c"))
     assert trailing == {r.seq: r.c for r in oldest.collect()}
     assert min(trailing.values()) >= 1
+
+
+def test_strict_joins_listings_once(spark):
+    """The slots alone tell which sightings stay, so listings meet them once, by ``seq``."""
+    rows = spark.range(12).select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 600).alias("ts"), F.lit("a").alias("extra"),
+        *[F.lit(None).cast("string").alias(c) for c in DEFAULT_RULES.identity])
+    kept = dd.dedup_strict(rows)
+    assert [r.seq for r in kept.collect()] == [0]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
