@@ -75,6 +75,15 @@ def test_dedup_stream_keeps_the_batch_survivors(spark, scratch_dir):
     assert got == want
 
 
+def test_whole_rows_are_shuffled_once_to_find_first_arrivals(spark):
+    """A resent listing, one known from an earlier batch and one without account and note."""
+    known = listings_df(spark, [listing(1, T0, account=None, note=None)])
+    rows = listings_df(spark, [listing(4, T0, account=None, note=None), listing(3, T0), listing(2, T0), listing(2, T0), listing(5, T0, account=None)])
+    found = sj.first_arrivals(rows, known)
+    assert sorted(r.seq for r in found.collect()) == [2, 5]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def test_clean_stream_matches_eligible_listings(spark, scratch_dir):
     rows = listings_df(spark, _rows(300, 2))
     out = f"{scratch_dir}/clean"
