@@ -13,7 +13,7 @@ from stashflow.config import DEFAULT_RULES, MarketRules
 from stashflow.functions import jsonvals as jv
 from stashflow.operators import listings as ls
 from stashflow.operators import tables as tt
-from stashflow.operators.dedup import distinct_sightings
+from stashflow.operators.dedup import distinct_sightings, distinct_whole_rows
 from stashflow.plans.boards import load_table, loaded, stored_listing_table
 from stashflow.plans.ingest import topic_roundtrip_job
 from stashflow.plans.subscribers import alerts_on_changes
@@ -117,11 +117,16 @@ def batch_market_watch(spark: SparkSession, data_dir: str, rules: MarketRules =
         tb.price_board(spark, data_dir), rules)
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish landed listings to a topic folder, read them back and check every field."""
-    rows = distinct_sightings(tb.listings(spark, data_dir))
-    back = topic_roundtrip_job(rows, f"{work_dir(spark, 'roundtrip')}/topic")
-    src = rows.select("seq", jv.normalized(jv.parse(F.col("extra"))).alias("_extra"))
-    j = back.join(src, "seq", "inner")
+    root, rows = work_dir(spark, "roundtrip"), tb.listings(spark, data_dir)
+    back = topic_roundtrip_job(distinct_whole_rows(rows), f"{root}/topic")
+    # The pass-through fields are most of a listing, so they meet their source as digests.
+    src = distinct_sightings(rows.select("seq", _digest(jv.normalized(jv.parse(F.col("extra")))).alias("_extra")))
+    j = back.withColumn("_rest", _digest(F.col("_rest"))).join(src, "seq", "inner")
     return j.select("seq", "ts", *tp.TYPED_FIELDS,
                     F.col("_rest").eqNullSafe(F.col("_extra")).alias("extra_equal"))

@@ -170,3 +170,12 @@ def test_strict_joins_listings_once(spark):
     kept = dd.dedup_strict(rows)
     assert [r.seq for r in kept.collect()] == [0]
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_only_repeated_listings_are_shuffled_whole(spark):
+    rows = listings_df(spark, [listing(1, at(1, 0)), listing(2, at(1, 1)), listing(1, at(1, 0)), listing(None, at(1, 2)), listing(None, at(1, 2))])
+    found = dd.distinct_whole_rows(rows)
+    assert sorted(found.collect(), key=str) == sorted(dd.distinct_sightings(rows).collect(), key=str)
+    once = found._jdf.queryExecution().sparkPlan().toString().split("\n")
+    assert sum("BroadcastHashJoin" in line for line in once) == 2 and not any("SortMergeJoin" in line for line in once)
+    assert sorted(dd.distinct_whole_rows(rows, most_repeated=1).collect(), key=str) == sorted(found.collect(), key=str)
