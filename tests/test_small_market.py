@@ -82,6 +82,12 @@ def test_alert_records_and_activity(spark, folder):
         (1, True, 1, 2), (2, False, 0, 0), (3, True, 1, 1), (4, True, 0, 0), (5, True, 1, 2)]
 
 
+def test_dedup_for_alert_records_leaves_out_what_it_does_not_read(spark, folder):
+    plan = subscribers.alert_records(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+    dedup = [line for line in plan.split("\n") if "min_by" in line]
+    assert dedup and not any("icon" in line for line in dedup)
+
+
 def test_published_messages(spark, folder):
     got = {r.offset: json.loads(r.value) for r in watch.publish_enriched_listings(spark, folder).collect()}
     assert {o: (v["id"], v["cleanName"], v["count"], v["price"], v["privateMessage"]) for o, v in got.items()} == {
