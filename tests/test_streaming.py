@@ -84,6 +84,15 @@ def test_whole_rows_are_shuffled_once_to_find_first_arrivals(spark):
     assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
 
 
+def test_grouped_rows_do_not_repeat_their_key(spark):
+    """The key stands beside the rest of the row in the shuffle; long ids would double there."""
+    rows = listings_df(spark, [listing(1, T0), listing(2, T0, item="i2")])
+    for found in (sj.first_arrivals(rows, rows.limit(0)), tt.latest_by_key(rows, "id", ["ts", "seq"])):
+        assert found.columns == rows.columns
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+        assert "struct(" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and "id, id#" not in plan
+
+
 def test_clean_stream_matches_eligible_listings(spark, scratch_dir):
     rows = listings_df(spark, _rows(300, 2))
     out = f"{scratch_dir}/clean"
