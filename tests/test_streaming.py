@@ -93,6 +93,13 @@ def test_grouped_rows_do_not_repeat_their_key(spark):
         assert "struct(" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and "id, id#" not in plan
 
 
+def test_the_alert_feed_keeps_only_columns_that_alerts_read(spark, scratch_dir):
+    subs = spark.createDataFrame([(1, "c", "ring", T0)], "request_id long, client_id string, pattern string, requested_at timestamp")
+    sj.alert_feed_job(sj.ListingStream(f"{scratch_dir}/stream"), f"{scratch_dir}/feed", subs)(listings_df(spark, [listing(1, T0)]), 0)
+    kept = spark.read.parquet(f"{scratch_dir}/stream/sightings").columns
+    assert "icon" in kept and not {"stashID", "extra"} & set(kept)
+
+
 def test_clean_stream_matches_eligible_listings(spark, scratch_dir):
     rows = listings_df(spark, _rows(300, 2))
     out = f"{scratch_dir}/clean"
